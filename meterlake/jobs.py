@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.functions.calendar import reading_month
-from meterlake.operators import cleaning, gold, inspections, meters, patterns, quality, reports, sketches
+from meterlake.operators import cleaning, gold, inspections, meters, models, patterns, quality, reports, sketches
+from meterlake.plans import analysis, medallion
+from meterlake.plans.lake import Lake, fresh_run_dir
 from meterlake.sources import csv_uploads, tables
 
 
@@ -310,3 +312,104 @@ def region_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upload files read with inferred column types, the reading time parsed."""
     return csv_uploads.csv_scan_inferred(tables.read_uploads(spark, data_dir), timestamp_cols=["timestamp"])
+
+
+def table_or_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings from the readings table if it exists, else parsed from the CSV uploads."""
+    return tables.table_or_csv_scan(
+        spark, tables.table_path(data_dir, tables.READINGS), lambda: tables.read_uploads(spark, data_dir)
+    )
+
+
+# Publishing jobs --------------------------------------------------------------------
+# Each writes under a fresh run folder of the shared checkpoint directory and
+# registers its tables in namespaces unique to the run.
+
+
+def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CSV upload files parsed with the fixed schema and published as the bronze table."""
+    lake = Lake.fresh(spark, "bronze")
+    return medallion.publish_bronze(spark, tables.read_uploads(spark, data_dir), lake)
+
+
+def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean readings published as silver, partitioned by year and month."""
+    lake = Lake.fresh(spark, "silver")
+    return medallion.publish_silver(spark, _readings(spark, data_dir), lake)
+
+
+def silver_basic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Basic cleaning variant written as silver Parquet."""
+    run = fresh_run_dir(spark, "silver-basic")
+    return medallion.publish_silver_basic(spark, _readings(spark, data_dir), f"{run}/silver/basic")
+
+
+def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that cleaning drops, with the first rule each failed, quarantined beside silver."""
+    lake = Lake.fresh(spark, "rejects")
+    return medallion.publish_rejects(spark, _readings(spark, data_dir), lake)
+
+
+def basic_medallion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Basic silver then its monthly summary, zero and negative readings included."""
+    return medallion.basic_medallion(spark, _readings(spark, data_dir), fresh_run_dir(spark, "basic"))
+
+
+def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three gold tables published from silver, with their row counts."""
+    lake = Lake.fresh(spark, "gold")
+    return medallion.gold_counts(medallion.publish_gold(spark, _silver(spark, data_dir), lake))
+
+
+def views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three analytics views over freshly published gold tables, with their row counts."""
+    lake = Lake.fresh(spark, "views")
+    medallion.publish_gold(spark, _silver(spark, data_dir), lake)
+    return medallion.view_counts(medallion.publish_views(spark, lake))
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw CSV uploads to bronze, silver, gold and views; each layer's row count."""
+    lake = Lake.fresh(spark, "refresh")
+    return medallion.full_refresh(spark, tables.read_uploads(spark, data_dir), lake)
+
+
+def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analysis aggregates exported, then headline figures and rankings."""
+    headline, _ = analysis.analysis_report(spark, _analysis(spark, data_dir), fresh_run_dir(spark, "analysis"))
+    return headline
+
+
+def gold_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export of the analysis aggregates as CSV and Parquet, one row per export attempt."""
+    frames = analysis.analysis_frames(_analysis(spark, data_dir))
+    results = analysis.gold_export(frames, fresh_run_dir(spark, "export"))
+    return analysis.export_report(spark, results)
+
+
+# Models -----------------------------------------------------------------------------
+
+
+def region_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-region feature table for clustering."""
+    return models.region_profile(_silver(spark, data_dir))
+
+
+def region_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regions grouped into three activity clusters."""
+    return models.region_clusters(region_profile(spark, data_dir))
+
+
+def consumption_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-region linear model of consumption on the weather measures."""
+    return models.consumption_regression(_silver(spark, data_dir))
+
+
+def consumption_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day daily consumption forecast per region."""
+    return models.consumption_forecast(_silver(spark, data_dir))
+
+
+def tamper_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tamper or fault score of every meter, trained on inspection verdicts."""
+    return models.tamper_classifier(_readings(spark, data_dir), tables.read_inspections(spark, data_dir))

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlake.schema import READING_COLUMNS
+from meterlake.sources.csv_uploads import csv_scan_typed
+
 READINGS = "meter_readings"
 UPLOADS = "reading_uploads"
 INSPECTIONS = "meter_inspections"
@@ -45,3 +49,25 @@ def table_scan(spark: SparkSession, name: str) -> DataFrame:
 
 def is_missing_path_error(err: AnalysisException) -> bool:
     return (err.getCondition() or "") == "PATH_NOT_FOUND"
+
+
+def table_or_csv_scan(
+    spark: SparkSession,
+    source: str,
+    uploads: Callable[[], DataFrame],
+) -> DataFrame:
+    """Readings from a table when it exists, else parsed from the raw CSV upload lines.
+
+    ``source`` is a catalog name or a dataset path.  Only a missing table leads
+    to the fallback; any other failure is raised.  Both paths stay distributed:
+    the fallback parses the upload lines on the executors.
+    """
+    if "/" not in source and spark.catalog.tableExists(source):
+        return spark.table(source).select(*READING_COLUMNS)
+    if "/" in source:
+        try:
+            return parquet_scan(spark, source).select(*READING_COLUMNS)
+        except AnalysisException as err:
+            if not is_missing_path_error(err):
+                raise
+    return csv_scan_typed(uploads())
