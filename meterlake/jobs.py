@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.functions.calendar import reading_month
 from meterlake.operators import cleaning, gold, inspections, meters, models, patterns, quality, reports, sketches
-from meterlake.plans import analysis, medallion
+from meterlake.plans import analysis, incremental, medallion
 from meterlake.plans.lake import Lake, fresh_run_dir
-from meterlake.sources import csv_uploads, tables
+from meterlake.sources import csv_uploads, synthetic, tables
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -413,3 +413,15 @@ def consumption_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def tamper_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tamper or fault score of every meter, trained on inspection verdicts."""
     return models.tamper_classifier(_readings(spark, data_dir), tables.read_inspections(spark, data_dir))
+
+
+def incremental_monthly_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly gold table kept by folding arrival days in by upsert; last week day by day."""
+    run = fresh_run_dir(spark, "monthly-merge")
+    readings = _readings(spark, data_dir)
+    return incremental.incremental_refresh(spark, readings, f"{run}/monthly", daily_batches=7)
+
+
+def generate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """50,000 repeatable synthetic readings using the value sets of the landed readings."""
+    return synthetic.generate_readings(spark, synthetic.value_sets(_readings(spark, data_dir)))
