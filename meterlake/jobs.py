@@ -425,3 +425,13 @@ def incremental_monthly_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """50,000 repeatable synthetic readings using the value sets of the landed readings."""
     return synthetic.generate_readings(spark, synthetic.value_sets(_readings(spark, data_dir)))
+
+
+def top_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five regions with the largest total consumption and their monthly-mean mean."""
+    return reports.top_regions(monthly_variability(spark, data_dir))
+
+
+def top_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three hours with the highest mean regional load."""
+    return reports.top_peak_hours(hourly_load_profile(spark, data_dir))
