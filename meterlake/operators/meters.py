@@ -5,10 +5,10 @@ One feeder meter can hold a large share of all readings, so nothing here sorts
 or buffers a whole meter in one task:
 
 * aggregates are partial (map-side) first, so a hot meter collapses per task;
-* series operators (gaps, outage episodes) work on (meter, day) buckets, so a
-  hot meter's points are spread over as many tasks as it has days, and carry
-  state across buckets through a per-(meter, day) summary that is one row per
-  bucket;
+* series operators (gaps, outage episodes) work on (meter, hour) buckets, so
+  a hot meter's points are spread over as many tasks as it has hours, and
+  carry state across buckets through a per-(meter, hour) summary that is one
+  row per bucket;
 * per-meter rankings use a window with a rank filter, which Spark runs as a
   per-task group limit before the shuffle.
 """
@@ -68,19 +68,28 @@ def top_meters_by_consumption(silver: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def _meter_points(readings: DataFrame, with_flag: bool) -> DataFrame:
-    """Distinct (meter, timestamp) points, hash-partitioned by (meter, day).
+def _meter_points(readings: DataFrame, with_flag: bool, bucket: str = "HOUR") -> DataFrame:
+    """Distinct (meter, timestamp) points, hash-partitioned by (meter, time bucket).
 
-    The explicit partitioning serves the point aggregate, the in-bucket window
-    and the bucket summary without further shuffles.
+    Copies of a point collapse in a partial aggregate before any shuffle, so a
+    hot group of re-sent rows costs one row per task.  The points are then
+    partitioned by (meter, bucket): the in-bucket windows and the per-bucket
+    summary share that partitioning.  A bucket is one ``bucket`` unit of time
+    (its number since 1970, independent of any time zone), so a task holds at
+    most one meter's readings of that span.
     """
-    pts = (
-        readings.where(F.col("meter_id").isNotNull() & F.col("timestamp").isNotNull())
-        .withColumn("_day", reading_date())
-        .repartition("meter_id", "_day")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    # Never null, so both branches built on the points plan identically and share one shuffle.
+    number = F.coalesce(F.timestamp_diff(bucket, epoch, F.col("timestamp")), F.lit(0))
+    pts = readings.where(F.col("meter_id").isNotNull() & F.col("timestamp").isNotNull()).withColumn(
+        "_bucket", number
     )
-    aggs = [F.max(is_true("outage_flag")).alias("_flag")] if with_flag else [agg_count().alias("_n")]
-    return pts.groupBy("meter_id", "_day", "timestamp").agg(*aggs)
+    keys = ["meter_id", "_bucket", "timestamp"]
+    if with_flag:
+        pts = pts.groupBy(*keys).agg(F.max(is_true("outage_flag")).alias("_flag"))
+    else:
+        pts = pts.select(*keys).distinct()
+    return pts.repartition("meter_id", "_bucket")
 
 
 def _hours_between(start, end):
@@ -88,21 +97,27 @@ def _hours_between(start, end):
 
 
 def reading_gaps(readings: DataFrame, min_hours: float = 2.0) -> DataFrame:
-    """Neighbouring distinct timestamps of a meter more than ``min_hours`` apart."""
+    """Neighbouring distinct timestamps of a meter more than ``min_hours`` apart.
+
+    Pairs inside a bucket come from a window over the bucket; the pair that
+    spans two buckets links the previous non-empty bucket's last point to this
+    bucket's first, from a window over the per-bucket summary (one row per
+    meter and bucket, so bounded by the time span, not by the reading rate).
+    """
     pts = _meter_points(readings, with_flag=False)
-    in_bucket = Window.partitionBy("meter_id", "_day").orderBy("timestamp")
+    in_bucket = Window.partitionBy("meter_id", "_bucket").orderBy("timestamp")
     inner = pts.select(
         "meter_id",
         F.lag("timestamp").over(in_bucket).alias("gap_start"),
         F.col("timestamp").alias("gap_end"),
     ).where(F.col("gap_start").isNotNull())
-    buckets = pts.groupBy("meter_id", "_day").agg(
+    buckets = pts.groupBy("meter_id", "_bucket").agg(
         F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last")
     )
-    by_day = Window.partitionBy("meter_id").orderBy("_day")
+    by_bucket = Window.partitionBy("meter_id").orderBy("_bucket")
     across = buckets.select(
         "meter_id",
-        F.lag("_last").over(by_day).alias("gap_start"),
+        F.lag("_last").over(by_bucket).alias("gap_start"),
         F.col("_first").alias("gap_end"),
     ).where(F.col("gap_start").isNotNull())
     pairs = inner.unionByName(across).withColumn("gap_hours", _hours_between(F.col("gap_start"), F.col("gap_end")))
@@ -113,43 +128,32 @@ def outage_episodes(readings: DataFrame) -> DataFrame:
     """Maximal runs of outage-flagged points, consecutive in each meter's timestamp order.
 
     A point is a distinct timestamp of a meter, flagged when any of its rows is.
-    Runs are numbered by a prefix count of run starts: within a (meter, day)
-    bucket by a running sum, across buckets by a running sum over the bucket
-    summary; a bucket whose first point continues the previous bucket's run
-    does not start a new one.
+    All points of one run share the last unflagged timestamp before them (null
+    for a run at the very start), which keys the run: inside a bucket it is a
+    running maximum, and for a bucket's leading run it is the latest unflagged
+    timestamp of the earlier buckets, a prefix maximum over the per-bucket
+    summary joined back by (meter, bucket).
     """
     pts = _meter_points(readings, with_flag=True)
-    in_bucket = Window.partitionBy("meter_id", "_day").orderBy("timestamp")
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev_flag = F.lag("_flag").over(in_bucket)
-    local_start = (F.col("_flag") & ~F.coalesce(prev_flag, F.lit(False))).cast("int")
-    pts = pts.withColumn("_local_start", local_start).withColumn(
-        "_local_runs", F.sum("_local_start").over(running)
-    )
-    buckets = pts.groupBy("meter_id", "_day").agg(
-        F.min_by("_flag", "timestamp").alias("_first_flag"),
-        F.max_by("_flag", "timestamp").alias("_last_flag"),
-        F.sum("_local_start").alias("_n_local"),
-    )
-    by_day = Window.partitionBy("meter_id").orderBy("_day")
-    before = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    continues = (F.col("_first_flag") & F.coalesce(F.lag("_last_flag").over(by_day), F.lit(False))).cast("int")
-    buckets = buckets.withColumn("_cont", continues).withColumn(
-        "_runs_before", F.coalesce(F.sum(F.col("_n_local") - F.col("_cont")).over(before), F.lit(0))
+    off_ts = F.when(~F.col("_flag"), F.col("timestamp"))
+    running = Window.partitionBy("meter_id", "_bucket").orderBy("timestamp").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    flagged = pts.where(F.col("_flag")).join(
-        buckets.select("meter_id", "_day", "_cont", "_runs_before"), ["meter_id", "_day"]
+    flagged = pts.withColumn("_key", F.max(off_ts).over(running)).where(F.col("_flag"))
+    summary = pts.groupBy("meter_id", "_bucket").agg(F.max(off_ts).alias("_off"))
+    earlier = Window.partitionBy("meter_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select("meter_id", "_bucket", F.max("_off").over(earlier).alias("_prev_off"))
+    keyed = flagged.join(summary, ["meter_id", "_bucket"]).select(
+        "meter_id", "timestamp", F.coalesce(F.col("_key"), F.col("_prev_off")).alias("_key")
     )
-    run_id = F.col("_runs_before") + F.col("_local_runs") - F.col("_cont")
     return (
-        flagged.withColumn("_run", run_id)
-        .groupBy("meter_id", "_run")
+        keyed.groupBy("meter_id", "_key")
         .agg(
             F.min("timestamp").alias("episode_start"),
             F.max("timestamp").alias("episode_end"),
             agg_count().alias("points"),
         )
-        .drop("_run")
+        .drop("_key")
     )
 
 

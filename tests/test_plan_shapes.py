@@ -52,9 +52,18 @@ def test_no_cartesian_or_nested_loop_joins(spark, sf001, name):
 
 def test_series_windows_partition_by_meter_and_day(spark, sf001):
     plan = jobs.reading_gaps(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
-    assert "Window" in plan and "_day" in plan
+    assert "Window" in plan and "_bucket" in plan
 
 
 def test_aggregates_combine_before_the_shuffle(spark, sf001):
     plan = plan_text(jobs.monthly_consumption(spark, sf001))
     assert plan.count("HashAggregate") >= 2
+
+
+@pytest.mark.parametrize("name", ["outage_episodes", "reading_gaps"])
+def test_series_jobs_scan_and_shuffle_the_points_once(spark, sf001, name):
+    df = getattr(jobs, name)(spark, sf001)
+    df.collect()
+    final = formatted(df).split("== Initial Plan ==")[0]
+    assert final.count("Scan parquet") == 1
+    assert "ReusedExchange" in final
