@@ -165,15 +165,14 @@ def latest_reading_per_meter_time(readings: DataFrame) -> DataFrame:
     """For each meter and reading time, the most recently received row (re-reads resolved).
 
     Rows received at the same instant are told apart by their values (the
-    largest row wins), so the choice is repeatable.
+    largest row wins), so the choice is repeatable.  The first-row filter lets
+    Spark keep only the best row per key within each task before the shuffle.
     """
     cols = [c for c in LANDED_COLUMNS if c in readings.columns]
     keyed = readings.where(F.col("meter_id").isNotNull() & F.col("timestamp").isNotNull())
-    row = _row_struct(keyed, cols)
-    latest = keyed.groupBy("meter_id", "timestamp").agg(
-        F.max_by(row, F.struct(F.col("received_at"), row)).alias("_row")
-    )
-    return latest.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+    order = [F.col("received_at").desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in cols]
+    w = Window.partitionBy("meter_id", "timestamp").orderBy(*order)
+    return keyed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*cols)
 
 
 def meter_last_state(readings: DataFrame) -> DataFrame:

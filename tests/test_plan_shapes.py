@@ -67,3 +67,7 @@ def test_series_jobs_scan_and_shuffle_the_points_once(spark, sf001, name):
     final = formatted(df).split("== Initial Plan ==")[0]
     assert final.count("Scan parquet") == 1
     assert "ReusedExchange" in final
+
+
+def test_latest_reading_limits_each_key_before_the_shuffle(spark, sf001):
+    assert "WindowGroupLimit" in plan_text(jobs.latest_reading_per_meter_time(spark, sf001))
