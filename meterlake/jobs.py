@@ -376,7 +376,8 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analysis aggregates exported, then headline figures and rankings."""
-    headline, _ = analysis.analysis_report(spark, _analysis(spark, data_dir), fresh_run_dir(spark, "analysis"))
+    headline, exports = analysis.analysis_report(spark, _analysis(spark, data_dir), fresh_run_dir(spark, "analysis"))
+    analysis.log_failed_exports(exports)
     return headline
 
 

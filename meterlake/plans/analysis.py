@@ -7,6 +7,7 @@ is collected to the driver.
 
 from __future__ import annotations
 
+import logging
 import posixpath
 from dataclasses import dataclass
 
@@ -75,6 +76,17 @@ def gold_export(frames: dict[str, DataFrame], root: str) -> list[ExportResult]:
     return results
 
 
+log = logging.getLogger(__name__)
+
+
+def log_failed_exports(report: DataFrame) -> int:
+    """Logs every failed export of an export report (a handful of rows); returns how many."""
+    failed = report.where(~report.ok).collect()
+    for row in failed:
+        log.error("export of %s as %s to %s failed: %s", row.table_name, row.format, row.path, row.error)
+    return len(failed)
+
+
 def export_report(spark: SparkSession, results: list[ExportResult]) -> DataFrame:
     return spark.createDataFrame(
         [(r.table_name, r.format, r.path, r.ok, r.error) for r in results], EXPORT_SCHEMA

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import csv
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,6 +56,30 @@ def parse_reading_lines(lines: DataFrame, keep: list[str] | None = None) -> Data
     )
 
 
+def upload_lines(files: DataFrame, landing_root: str) -> DataFrame:
+    """Numbered lines of whole-file text rows: (file_name relative to the root, line_no, line).
+
+    ``files`` has the ``value`` column and file metadata of a ``text`` scan with
+    ``wholetext``; one file is one row, so line numbers follow the file.
+    """
+    # Match on the path without its scheme: listed paths may spell it file:/ or file:///.
+    root = landing_root.split(":", 1)[1] if "://" in landing_root or landing_root.startswith("file:") else landing_root
+    root = root.lstrip("/").rstrip("/") + "/"
+    name = F.substring_index(F.col("_metadata.file_path"), root, -1)
+    lines = files.select(name.alias("file_name"), F.posexplode(F.split("value", "\n")).alias("pos", "line"))
+    return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+
+
+def read_upload_files(spark: SparkSession, landing_root: str, pattern: str = "*.csv") -> DataFrame:
+    """Lines of the CSV upload files under ``landing_root``, in the (file, line) layout."""
+    files = (
+        spark.read.option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", pattern)
+        .text(landing_root, wholetext=True)
+    )
+    return upload_lines(files, landing_root)
+
+
 def csv_scan_typed(uploads: DataFrame, with_file_name: bool = False) -> DataFrame:
     """Bronze rows of upload files read with the fixed reading schema, no inference.
 

@@ -9,11 +9,10 @@ checkpoint, so a restart skips them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.schema import READING_COLUMNS
-from meterlake.sources.csv_uploads import csv_scan_typed
+from meterlake.sources.csv_uploads import csv_scan_typed, upload_lines
 
 
 def upload_files_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -22,13 +21,7 @@ def upload_files_stream(spark: SparkSession, landing_root: str, max_files_per_tr
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.text(landing_root, wholetext=True)
-    # Match on the path without its scheme: listed paths may spell it file:/ or file:///.
-    root = (landing_root.split(":", 1)[1] if "://" in landing_root or landing_root.startswith("file:") else landing_root)
-    root = root.lstrip("/").rstrip("/") + "/"
-    path = F.col("_metadata.file_path")
-    name = F.substring_index(path, root, -1)
-    lines = files.select(name.alias("file_name"), F.posexplode(F.split("value", "\n")).alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    return upload_lines(files, landing_root)
 
 
 def start_bronze_stream(

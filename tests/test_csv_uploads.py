@@ -160,3 +160,18 @@ def test_table_or_csv_scan_falls_back_only_when_missing(spark, sf001, scratch):
         spark, tables.table_path(sf001, tables.READINGS), lambda: pytest.fail("fallback used")
     )
     assert present.count() == tables.read_readings(spark, sf001).count()
+
+
+def test_upload_files_on_disk_read_like_the_line_table(spark, scratch):
+    root = os.path.join(scratch, "uploads")
+    os.makedirs(os.path.join(root, "landing"))
+    by_file = {}
+    for name, no, line in ODD_LINES:
+        by_file.setdefault(name, []).append((no, line))
+    for name, rows in by_file.items():
+        with open(os.path.join(root, "landing", name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(line for _, line in sorted(rows)) + "\n")
+    lines = csv_uploads.read_upload_files(spark, root)
+    assert {r.file_name for r in lines.select("file_name").distinct().collect()} == {"landing/a.csv", "landing/b.csv"}
+    got = [tuple(r) for r in csv_uploads.csv_scan_typed(lines).collect()]
+    assert_same_rows(got, py_bronze(ODD_LINES))
