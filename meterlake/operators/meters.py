@@ -194,22 +194,25 @@ def reading_dedup(readings: DataFrame) -> DataFrame:
 def duplicate_report(readings: DataFrame) -> DataFrame:
     """Rows, distinct rows, repeated rows and (meter, time) keys with conflicting consumption.
 
-    Two aggregation levels in one plan: exact copies collapse first, then each
-    (meter, time) key counts its distinct consumption values.
+    Two aggregation levels in one plan: exact copies collapse first (combined
+    per task, so a hot group of copies is cheap), then each (meter, time) key
+    compares its smallest and largest consumption; more than one distinct
+    non-null value is exactly min <> max, with NaN counted as a value.
     """
     cols = list(readings.columns)
     distinct = readings.groupBy(*cols).agg(agg_count().alias("_copies"))
     per_key = distinct.groupBy("meter_id", "timestamp").agg(
         F.sum("_copies").alias("_rows"),
         agg_count().alias("_distinct"),
-        F.count_distinct(KWH).alias("_values"),
+        F.min(KWH).alias("_lo"),
+        F.max(KWH).alias("_hi"),
     )
     keyed = F.col("meter_id").isNotNull() & F.col("timestamp").isNotNull()
     return per_key.agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows"),
         F.coalesce(F.sum("_distinct"), F.lit(0)).cast("bigint").alias("distinct_rows"),
         F.coalesce(F.sum(F.col("_rows") - F.col("_distinct")), F.lit(0)).cast("bigint").alias("repeated_rows"),
-        F.count_if(keyed & (F.col("_values") > 1)).alias("conflicting_keys"),
+        F.count_if(keyed & (F.col("_lo") != F.col("_hi"))).alias("conflicting_keys"),
     )
 
 
