@@ -1,9 +1,7 @@
 """Publishing jobs: reruns, partition sync, views against their DataFrame versions, merges, exports."""
 
-import datetime as dt
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from meterlake import jobs

@@ -5,7 +5,6 @@ import collections
 import pytest
 
 from meterlake import jobs
-from meterlake.sources import tables
 from tests.support import run_sql
 
 CLEAN = """
