@@ -6,7 +6,8 @@
 
 ``run`` shows the first rows of the result, or writes it as Parquet with
 ``--out``; ``refresh`` parses CSV upload files into bronze, silver, gold and the
-analytics views under ``--lake`` and prints the layer counts.
+analytics views under ``--lake`` and prints the layer counts and the regional
+performance view.
 """
 
 from __future__ import annotations
@@ -58,7 +59,9 @@ def main(argv: list[str] | None = None) -> int:
             df.show(args.rows, truncate=False)
         return 0
     lines = csv_uploads.read_upload_files(spark, args.uploads)
-    medallion.full_refresh(spark, lines, Lake(args.lake, args.prefix)).show(truncate=False)
+    lake = Lake(args.lake, args.prefix)
+    medallion.full_refresh(spark, lines, lake).show(truncate=False)
+    spark.table(lake.table(medallion.GOLD, "regional_performance")).show(truncate=False)
     return 0
 
 
