@@ -65,8 +65,9 @@ def upload_lines(files: DataFrame, landing_root: str) -> DataFrame:
     # Match on the path without its scheme: listed paths may spell it file:/ or file:///.
     root = landing_root.split(":", 1)[1] if "://" in landing_root or landing_root.startswith("file:") else landing_root
     root = root.lstrip("/").rstrip("/") + "/"
-    name = F.substring_index(F.col("_metadata.file_path"), root, -1)
-    lines = files.select(name.alias("file_name"), F.posexplode(F.split("value", "\n")).alias("pos", "line"))
+    name = F.regexp_extract(F.col("_metadata.file_path"), r"^.*?\Q" + root + r"\E(.*)$", 1)
+    # Lines end in LF or CRLF; neither is part of the line.
+    lines = files.select(name.alias("file_name"), F.posexplode(F.split("value", "\r?\n")).alias("pos", "line"))
     return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 

@@ -168,9 +168,10 @@ def test_upload_files_on_disk_read_like_the_line_table(spark, scratch):
     by_file = {}
     for name, no, line in ODD_LINES:
         by_file.setdefault(name, []).append((no, line))
-    for name, rows in by_file.items():
+    for i, (name, rows) in enumerate(sorted(by_file.items())):
+        end = "\r\n" if i % 2 else "\n"
         with open(os.path.join(root, "landing", name), "w", encoding="utf-8", newline="") as fh:
-            fh.write("\n".join(line for _, line in sorted(rows)) + "\n")
+            fh.write(end.join(line for _, line in sorted(rows)) + end)
     lines = csv_uploads.read_upload_files(spark, root)
     assert {r.file_name for r in lines.select("file_name").distinct().collect()} == {"landing/a.csv", "landing/b.csv"}
     got = [tuple(r) for r in csv_uploads.csv_scan_typed(lines).collect()]
