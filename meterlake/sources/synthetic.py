@@ -68,11 +68,12 @@ def generate_readings(
 ) -> DataFrame:
     """``n`` hourly synthetic readings from ``start``, one per row number.
 
-    Ranges follow the source generator: voltage normal(220, 5), current 0.5-30,
+    Default ranges: voltage normal(220, 5), current 0.5-30,
     consumption 0.1-5, power factor 0.7-1, fair outage coin, temperature 24-35,
     humidity 60-95, rainfall exponential with mean 1.5, wind 2-20, density
     100-5000, income normal(4e6, 1e6), household size 2-6.  Values are rounded
-    half to even to the source's decimals.
+    half to even: income to whole units, temperature, humidity, density and
+    household size to one decimal, the rest to two.
     """
     ids = spark.range(0, n, numPartitions=num_partitions) if num_partitions else spark.range(0, n)
     s = seed
