@@ -7,8 +7,10 @@ any size is split across tasks by line and nothing passes through the driver.
 from __future__ import annotations
 
 import csv
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,29 +58,79 @@ def parse_reading_lines(lines: DataFrame, keep: list[str] | None = None) -> Data
     )
 
 
-def upload_lines(files: DataFrame, landing_root: str) -> DataFrame:
-    """Numbered lines of whole-file text rows: (file_name relative to the root, line_no, line).
-
-    ``files`` has the ``value`` column and file metadata of a ``text`` scan with
-    ``wholetext``; one file is one row, so line numbers follow the file.
-    """
+def _relative_name(landing_root: str):
+    """File path relative to ``landing_root``, matched at its first occurrence."""
     # Match on the path without its scheme: listed paths may spell it file:/ or file:///.
     root = landing_root.split(":", 1)[1] if "://" in landing_root or landing_root.startswith("file:") else landing_root
     root = root.lstrip("/").rstrip("/") + "/"
-    name = F.regexp_extract(F.col("_metadata.file_path"), r"^.*?\Q" + root + r"\E(.*)$", 1)
-    # Lines end in LF or CRLF; neither is part of the line.
-    lines = files.select(name.alias("file_name"), F.posexplode(F.split("value", "\r?\n")).alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    return F.regexp_extract(F.col("_metadata.file_path"), r"^.*?\Q" + root + r"\E(.*)$", 1)
+
+
+_POSITION_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("_block", T.LongType()),
+        T.StructField("_pos", T.LongType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
+
+def _number_within_splits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """0-based position of each line within its (file, split) run, in scan order.
+
+    A task reads its splits sequentially, so the lines of one split arrive as
+    one contiguous run; the count carries across Arrow batches of the task.
+    """
+    last_key, carried = None, 0
+    for pdf in batches:
+        key = pdf["file_name"].astype(str) + "\u0000" + pdf["_block"].astype(str)
+        starts = key != key.shift(1)
+        if len(pdf):
+            starts.iloc[0] = key.iloc[0] != last_key
+        run = starts.cumsum()
+        pos = pdf.groupby(run).cumcount().astype("int64")
+        if len(pdf) and not starts.iloc[0]:
+            pos[run == run.iloc[0]] += carried
+        if len(pdf):
+            last_key = key.iloc[-1]
+            carried = int(pos.iloc[-1]) + 1
+        yield pdf.assign(_pos=pos.values)[["file_name", "_block", "_pos", "line"]]
+
+
+def raw_lines(text_scan: DataFrame, landing_root: str) -> DataFrame:
+    """(file_name relative to the root, split start, line) of a line-mode ``text`` scan.
+
+    Works on batch and streaming scans; line ends (LF or CRLF) are dropped.
+    """
+    return text_scan.select(
+        _relative_name(landing_root).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.regexp_replace("value", "\r$", "").alias("line"),
+    )
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Numbered lines (file_name, line_no, line) from ``raw_lines`` of a batch scan.
+
+    Files are read in splits, so a large upload file is spread over many tasks.
+    Each line's number is the count of lines in the earlier splits of its file
+    (a running sum over a one-row-per-split table) plus its position in its own
+    split.
+    """
+    positioned = raw.mapInPandas(_number_within_splits, _POSITION_SCHEMA)
+    per_split = positioned.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_split.select("file_name", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return positioned.join(offsets, ["file_name", "_block"]).select(
+        "file_name", (F.col("_before") + F.col("_pos") + 1).cast("bigint").alias("line_no"), "line"
+    )
 
 
 def read_upload_files(spark: SparkSession, landing_root: str, pattern: str = "*.csv") -> DataFrame:
     """Lines of the CSV upload files under ``landing_root``, in the (file, line) layout."""
-    files = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", pattern)
-        .text(landing_root, wholetext=True)
-    )
-    return upload_lines(files, landing_root)
+    files = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).text(landing_root)
+    return number_lines(raw_lines(files, landing_root))
 
 
 def csv_scan_typed(uploads: DataFrame, with_file_name: bool = False) -> DataFrame:

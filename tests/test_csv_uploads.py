@@ -176,3 +176,26 @@ def test_upload_files_on_disk_read_like_the_line_table(spark, scratch):
     assert {r.file_name for r in lines.select("file_name").distinct().collect()} == {"landing/a.csv", "landing/b.csv"}
     got = [tuple(r) for r in csv_uploads.csv_scan_typed(lines).collect()]
     assert_same_rows(got, py_bronze(ODD_LINES))
+
+
+def test_large_files_are_numbered_exactly_across_splits(spark, scratch):
+    root = os.path.join(scratch, "big")
+    os.makedirs(root)
+    # Made-up files: one of many lines, one short, lines of varying length.
+    contents = {
+        "big.csv": [CSV_HEADER] + [f"2025-01-01 00:00:00,M{i},{'R' * (i % 17)},{i}" for i in range(1, 1200)],
+        "small.csv": [CSV_HEADER, "2025-01-01 00:00:00,M1,Aceh,1"],
+    }
+    for name, lines in contents.items():
+        with open(os.path.join(root, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        scan = spark.read.text(root)
+        assert scan.rdd.getNumPartitions() > 10
+        got = sorted((r.file_name, r.line_no, r.line) for r in csv_uploads.read_upload_files(spark, root).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    want = sorted((name, i + 1, line) for name, lines in contents.items() for i, line in enumerate(lines))
+    assert got == want
