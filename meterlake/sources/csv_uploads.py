@@ -41,7 +41,8 @@ def _typed(field: str, dtype: T.DataType):
         return parse_double(c)
     if isinstance(dtype, T.BooleanType):
         return parse_boolean(c)
-    return c
+    # An empty field is null, quoted ("") or not.
+    return F.when(c != "", c)
 
 
 def parse_reading_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
