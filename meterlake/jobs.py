@@ -436,3 +436,14 @@ def top_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three hours with the highest mean regional load."""
     return reports.top_peak_hours(hourly_load_profile(spark, data_dir))
+
+
+def voltage_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supply quality per region and month: voltage and power factor out of range."""
+    clean = cleaning.clean_rows(_readings(spark, data_dir)).withColumn("month", reading_month())
+    return quality.voltage_quality_report(clean)
+
+
+def feeder_share_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how much of the readings the busiest meter carries."""
+    return meters.feeder_share_report(_readings(spark, data_dir))

@@ -246,3 +246,28 @@ def consumption_anomalies(silver: DataFrame, z: float = 3.0) -> DataFrame:
 
 def meter_consumption_anomalies(silver: DataFrame, z: float = 3.0) -> DataFrame:
     return zscore_anomalies(silver, "meter_id", z)
+
+
+def feeder_share_report(readings: DataFrame) -> DataFrame:
+    """Per calendar day: readings, reporting meters and the busiest meter's share of readings.
+
+    Shows how concentrated each day's load is on one meter, to plan for skew.
+    The busiest meter has the most readings (ties: smallest id).  Both levels
+    are aggregates combined per task before their shuffle, so no task holds
+    all meters of a day.
+    """
+    keyed = readings.where(F.col("meter_id").isNotNull() & F.col("timestamp").isNotNull())
+    per_meter = keyed.groupBy(reading_date().alias("date"), "meter_id").agg(agg_count().alias("_n"))
+    busiest = F.min_by(F.struct("meter_id", "_n"), F.struct((-F.col("_n")).alias("k"), F.col("meter_id")))
+    return per_meter.groupBy("date").agg(
+        F.sum("_n").cast("bigint").alias("readings"),
+        agg_count().alias("meters"),
+        busiest.alias("_top"),
+    ).select(
+        "date",
+        "readings",
+        "meters",
+        F.col("_top.meter_id").alias("top_meter"),
+        F.col("_top._n").alias("top_meter_readings"),
+        (F.col("_top._n") / F.col("readings")).alias("top_meter_share"),
+    )

@@ -57,3 +57,29 @@ def region_spelling_audit(readings: DataFrame) -> DataFrame:
     return spellings.select(
         "region", "normalized", "readings", F.count(F.lit(1)).over(w).alias("variants")
     )
+
+
+def voltage_quality_report(clean: DataFrame, low_power_factor: float = 0.85) -> DataFrame:
+    """Supply quality per region and month from raw values, before any clamping.
+
+    ``clean`` holds clean rows with a ``month`` column and voltage and power
+    factor as received (NaN counts as missing).  Shares are of the rows with a
+    value: under 180 V, over 240 V, power factor below ``low_power_factor``
+    and power factor outside 0..1.
+    """
+    v = F.nanvl(F.col("voltage"), F.lit(None).cast("double"))
+    pf = F.nanvl(F.col("power_factor"), F.lit(None).cast("double"))
+    return clean.groupBy("region", "month").agg(
+        agg_count().alias("readings"),
+        F.count(v).alias("voltage_readings"),
+        F.avg(v).alias("mean_voltage"),
+        F.try_divide(F.count_if(v < 180).cast("double"), F.count(v).cast("double")).alias("under_voltage_share"),
+        F.try_divide(F.count_if(v > 240).cast("double"), F.count(v).cast("double")).alias("over_voltage_share"),
+        F.avg(pf).alias("mean_power_factor"),
+        F.try_divide(F.count_if(pf < low_power_factor).cast("double"), F.count(pf).cast("double")).alias(
+            "low_power_factor_share"
+        ),
+        F.try_divide(F.count_if((pf < 0) | (pf > 1)).cast("double"), F.count(pf).cast("double")).alias(
+            "invalid_power_factor_share"
+        ),
+    )
