@@ -2,10 +2,11 @@
 into the (region, month) rows by upsert instead of a full recomputation.
 
 The table stores mergeable components (sums and non-null counts) and, per row,
-the last arrival day folded into it.  Batches are applied oldest first; a row
-already holding a batch's day skips it, so replaying a batch, or redoing one
-that failed halfway, leaves the table unchanged.  Only the months a batch
-touches are rewritten (dynamic partition overwrite).
+the last arrival day folded into it.  Days are applied oldest first; a row
+already holding a day skips it, so replaying a batch, or redoing one that failed
+halfway, leaves the table unchanged.  Several days can be folded in one job,
+each still applied once per row.  Only the months a batch touches are rewritten
+(dynamic partition overwrite).
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.functions.calendar import reading_month
 from meterlake.functions.measures import agg_count, agg_count_true
 from meterlake.operators import cleaning
 from meterlake.sources.tables import is_missing_path_error
@@ -34,8 +36,8 @@ SUM_COMPONENTS = ["kwh_sum", "kwh_n", "rain_sum", "rain_n", "outages", "readings
 ]
 
 
-def batch_components(silver: DataFrame) -> DataFrame:
-    """Mergeable monthly components of a batch of silver rows."""
+def batch_components(silver: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
+    """Mergeable monthly components of silver rows, per region and month (and ``extra_keys``)."""
     aggs = [
         F.sum("power_consumption").alias("kwh_sum"),
         F.count("power_consumption").alias("kwh_n"),
@@ -46,7 +48,7 @@ def batch_components(silver: DataFrame) -> DataFrame:
     ]
     for measure, source in MEAN_MEASURES.items():
         aggs += [F.sum(source).alias(f"{measure}_sum"), F.count(source).alias(f"{measure}_n")]
-    return silver.groupBy("region", "month").agg(*aggs)
+    return silver.groupBy("region", "month", *(extra_keys or [])).agg(*aggs)
 
 
 def _add(a: Column, b: Column) -> Column:
@@ -63,31 +65,42 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def merge_batch(spark: SparkSession, table_path: str, readings: DataFrame, batch_day: dt.date) -> None:
-    """Folds one batch (the readings that arrived up to ``batch_day``) into the monthly table."""
-    parts = batch_components(cleaning.silver_clean(readings)).checkpoint(eager=True)
+def merge_days(spark: SparkSession, table_path: str, readings: DataFrame) -> None:
+    """Folds the readings of one or more arrival days into the monthly table.
+
+    Components are built per (region, month, arrival day); a (region, month)
+    row adds only the days after the last one it already holds, so each day is
+    applied exactly once whatever the batching, and replaying days changes
+    nothing.  Only the months touched are rewritten.
+    """
+    silver = cleaning.normalize_values(cleaning.clean_rows(readings)).withColumns(
+        {"month": reading_month(), "_day": F.to_date("received_at")}
+    )
+    parts = batch_components(silver, extra_keys=["_day"]).checkpoint(eager=True)
     months = [r[0] for r in parts.select("month").distinct().collect()]
     if not months:
         return
-    day = F.lit(batch_day).cast("date")
     current = _read(spark, table_path)
+    if current is not None:
+        held = current.where(F.col("month").isin(months)).select("region", "month", "last_batch")
+        parts = parts.join(held, ["region", "month"], "left").where(
+            F.col("last_batch").isNull() | (F.col("_day") > F.col("last_batch"))
+        )
+    new = parts.groupBy("region", "month").agg(
+        *[F.sum(c).alias(c) for c in SUM_COMPONENTS], F.max("_day").alias("_newest")
+    )
     if current is None:
-        merged = parts.withColumn("last_batch", day)
+        merged = new.withColumnRenamed("_newest", "last_batch")
     else:
         old = current.where(F.col("month").isin(months)).select(
             "region", "month", "last_batch", *[F.col(c).alias(f"old_{c}") for c in SUM_COMPONENTS]
         )
-        joined = old.join(parts, ["region", "month"], "full_outer")
-        applied = F.col("last_batch").isNotNull() & (F.col("last_batch") >= day)
-        cols = {
-            c: F.when(applied, F.col(f"old_{c}")).otherwise(_add(F.col(f"old_{c}"), F.col(c)))
-            for c in SUM_COMPONENTS
-        }
+        joined = old.join(new, ["region", "month"], "full_outer")
         merged = joined.select(
             "region",
             "month",
-            *[cols[c].alias(c) for c in SUM_COMPONENTS],
-            F.when(applied, F.col("last_batch")).otherwise(day).alias("last_batch"),
+            *[_add(F.col(f"old_{c}"), F.col(c)).alias(c) for c in SUM_COMPONENTS],
+            F.greatest(F.col("last_batch"), F.col("_newest")).alias("last_batch"),
         ).checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
@@ -97,6 +110,11 @@ def merge_batch(spark: SparkSession, table_path: str, readings: DataFrame, batch
     )
 
 
+def merge_batch(spark: SparkSession, table_path: str, readings: DataFrame, batch_day: dt.date) -> None:
+    """Folds one arrival day's readings into the monthly table."""
+    merge_days(spark, table_path, readings.where(F.to_date("received_at") == F.lit(batch_day)))
+
+
 def last_merged_day(spark: SparkSession, table_path: str) -> dt.date | None:
     """The latest arrival day folded into the table (the merge watermark)."""
     current = _read(spark, table_path)
@@ -137,9 +155,10 @@ def incremental_refresh(
 ) -> DataFrame:
     """Folds every arrival day newer than the table's watermark into the monthly table.
 
-    With ``daily_batches`` set, days before the last ``daily_batches`` ones are
-    folded in one catch-up batch (up to and including the last of them), and
-    the remaining days one by one; the result is the same either way.
+    With ``daily_batches`` set, the pending days before the last
+    ``daily_batches`` ones are folded in one job (still day by day per row, see
+    ``merge_days``) and the last ones in one job each; the table is the same
+    either way.
     """
     days = arrival_days(readings)
     done = last_merged_day(spark, table_path)
@@ -147,8 +166,10 @@ def incremental_refresh(
     arrival = F.to_date("received_at")
     if daily_batches is not None and len(pending) > daily_batches:
         catch_up, pending = pending[: len(pending) - daily_batches], pending[len(pending) - daily_batches :]
-        lo = catch_up[0]
-        merge_batch(spark, table_path, readings.where((arrival >= F.lit(lo)) & (arrival <= F.lit(catch_up[-1]))), catch_up[-1])
+        merge_days(spark, table_path, readings.where(arrival <= F.lit(catch_up[-1])))
+    elif daily_batches is None and pending:
+        merge_days(spark, table_path, readings.where(arrival >= F.lit(pending[0])))
+        pending = []
     for day in pending:
-        merge_batch(spark, table_path, readings.where(arrival == F.lit(day)), day)
+        merge_batch(spark, table_path, readings, day)
     return read_monthly(spark, table_path)

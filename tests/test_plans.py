@@ -65,18 +65,33 @@ def test_incremental_merge_equals_full_and_replay_is_harmless(spark, sf001, scra
     days = incremental.arrival_days(readings)
     cut = days[len(days) // 2]
     arrival = F.to_date("received_at")
-    incremental.merge_batch(spark, path, readings.where(arrival <= F.lit(cut)), cut)
+    incremental.merge_days(spark, path, readings.where(arrival <= F.lit(cut)))
     later = days[len(days) // 2 + 1 : len(days) // 2 + 4]
     for day in later:
-        incremental.merge_batch(spark, path, readings.where(arrival == F.lit(day)), day)
+        incremental.merge_batch(spark, path, readings, day)
     before = rows(incremental.read_monthly(spark, path))
-    incremental.merge_batch(spark, path, readings.where(arrival == F.lit(later[-1])), later[-1])
+    incremental.merge_batch(spark, path, readings, later[-1])
+    assert_same_rows(rows(incremental.read_monthly(spark, path)), before, rel=1e-12)
+    # Replaying an older multi-day span is harmless too: every row already holds those days.
+    incremental.merge_days(spark, path, readings.where(arrival <= F.lit(later[0])))
     assert_same_rows(rows(incremental.read_monthly(spark, path)), before, rel=1e-12)
     assert incremental.last_merged_day(spark, path) == later[-1]
     final = incremental.incremental_refresh(spark, readings, path, daily_batches=3)
     assert_same_rows(rows(final), rows(jobs.monthly_consumption(spark, sf001)), rel=1e-9)
 
 
+def test_one_job_fold_equals_day_by_day(spark, sf0001, scratch):
+    readings = tables.read_readings(spark, sf0001)
+    at_once = incremental.incremental_refresh(spark, readings, os.path.join(scratch, "a"))
+    days = incremental.arrival_days(readings)
+    path = os.path.join(scratch, "b")
+    for day in days[:8]:
+        incremental.merge_batch(spark, path, readings, day)
+    stepwise = incremental.incremental_refresh(spark, readings, path, daily_batches=2)
+    assert_same_rows(rows(stepwise), rows(at_once), rel=1e-9)
+    assert_same_rows(rows(at_once), rows(jobs.monthly_consumption(spark, sf0001)), rel=1e-9)
+
+
 def test_export_reports_failures_and_writes_csv_and_parquet(spark, sf0001, scratch):
     frames = analysis.analysis_frames(cleaning.silver_analysis(tables.read_readings(spark, sf0001)))
     results = analysis.gold_export(frames, os.path.join(scratch, "out"))
