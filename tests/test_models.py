@@ -125,3 +125,25 @@ def test_tamper_scores_rank_later_inspections(spark, request):
     assert pairs / (len(pos) * len(neg)) >= 0.7
     again = {r.meter_id: r.score for r in jobs.tamper_classifier(spark, d).collect()}
     assert all(math.isclose(scores[m], again[m], rel_tol=1e-9, abs_tol=1e-12) for m in scores)
+
+
+def test_forecast_beats_the_history_mean_on_held_out_days(spark):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from meterlake.sources import tables
+    from tests.conftest import data_root
+
+    silver = cleaning.silver_clean(tables.read_readings(spark, os.path.join(data_root(), "sf0.1")))
+    cut = F.lit("2026-10-01").cast("date")
+    train = silver.where(F.col("date") < cut)
+    test = silver.where((F.col("date") >= cut) & (F.col("date") < F.date_add(cut, 7)))
+    fc = {(r.region, r.forecast_date): (r.forecast_kwh, r.history_days) for r in models.consumption_forecast(train).collect()}
+    actual = {(r.region, r.date): r.y for r in test.groupBy("region", "date").agg(F.sum("power_consumption").alias("y")).collect()}
+    mean = {r.region: r.m for r in train.groupBy("region", "date").agg(F.sum("power_consumption").alias("y")).groupBy("region").agg(F.avg("y").alias("m")).collect()}
+    keys = [k for k in actual if k in fc and fc[k][1] >= 200]
+    assert len(keys) >= 50
+    model_err = sum(abs(fc[k][0] - actual[k]) for k in keys) / len(keys)
+    mean_err = sum(abs(mean[k[0]] - actual[k]) for k in keys) / len(keys)
+    assert model_err < mean_err
