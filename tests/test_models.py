@@ -147,3 +147,12 @@ def test_forecast_beats_the_history_mean_on_held_out_days(spark):
     model_err = sum(abs(fc[k][0] - actual[k]) for k in keys) / len(keys)
     mean_err = sum(abs(mean[k[0]] - actual[k]) for k in keys) / len(keys)
     assert model_err < mean_err
+
+
+def test_clusters_with_fewer_regions_than_k(spark):
+    profile = _planted_profile(spark)
+    one = models.region_clusters(profile.where("region = 'R00'"), k=3).collect()
+    assert [(r.region, r.cluster, r.distance) for r in one] == [("R00", 0, 0.0)]
+    two = {r.region: r.cluster for r in models.region_clusters(profile.where("region IN ('R00', 'R20')"), k=3).collect()}
+    assert two == {"R00": 0, "R20": 1}
+    assert models.region_clusters(profile.limit(0), k=3).count() == 0
