@@ -121,9 +121,19 @@ def last_merged_day(spark: SparkSession, table_path: str) -> dt.date | None:
     return None if current is None else current.agg(F.max("last_batch")).first()[0]
 
 
+def _empty_state(spark: SparkSession) -> DataFrame:
+    """An empty table of components, for a table no batch has written yet."""
+    from meterlake.schema import LANDED_SCHEMA
+
+    none = cleaning.clean_rows(spark.createDataFrame([], LANDED_SCHEMA)).withColumn("month", reading_month())
+    return batch_components(none).withColumn("last_batch", F.lit(None).cast("date"))
+
+
 def read_monthly(spark: SparkSession, table_path: str) -> DataFrame:
     """The monthly gold table (same columns as the full recomputation) from its components."""
-    t = spark.read.parquet(table_path)
+    t = _read(spark, table_path)
+    if t is None:
+        t = _empty_state(spark)
 
     def mean(prefix: str) -> Column:
         return F.try_divide(F.col(f"{prefix}_sum"), F.col(f"{prefix}_n").cast("double"))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.operators import cleaning, gold
-from meterlake.schema import LANDED_COLUMNS, LANDED_SCHEMA, READING_COLUMNS
-from meterlake.streaming.upsert import upsert_partitions
+from meterlake.schema import LANDED_COLUMNS, LANDED_SCHEMA
+from meterlake.streaming.upsert import read_table, upsert_partitions
 
 
 def landed_readings_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -72,9 +72,20 @@ def start_daily_stream(
     return _trigger(writer, available_now).start()
 
 
+def _read_or_empty(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
+    """The table at ``path``, or ``empty`` when no batch has written it yet."""
+    table = read_table(empty, path, schema=empty.schema)
+    return empty if table is None else table
+
+
+def _no_readings(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], LANDED_SCHEMA)
+
+
 def read_daily_table(spark: SparkSession, daily_path: str) -> DataFrame:
     """The daily table as maintained by ``start_daily_stream``, without its partition column."""
-    return spark.read.parquet(daily_path).drop("month")
+    empty = gold.daily_consumption(cleaning.silver_clean(_no_readings(spark)))
+    return _read_or_empty(spark, daily_path, empty).select(*empty.columns)
 
 
 STATE_BUCKETS = 64
@@ -112,10 +123,11 @@ def start_meter_state_stream(
 
 
 def read_meter_state(spark: SparkSession, state_path: str) -> DataFrame:
-    return spark.read.parquet(state_path).select(*LANDED_COLUMNS)
+    """Each meter's newest reading as kept by ``start_meter_state_stream``."""
+    return _read_or_empty(spark, state_path, _no_readings(spark)).select(*LANDED_COLUMNS)
 
 
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     """Silver as committed by ``start_silver_stream``: the 18 columns, calendar keys, year, month."""
-    cols = READING_COLUMNS + ["date", "hour", "power_consumption_kwh", "year", "month"]
-    return spark.read.parquet(silver_path).select(*cols)
+    empty = cleaning.silver_clean(_no_readings(spark))
+    return _read_or_empty(spark, silver_path, empty).select(*empty.columns)

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterlake.schema import READING_COLUMNS
 from meterlake.sources import sinks
 from meterlake.sources.csv_uploads import csv_scan_typed, number_lines, raw_lines
+from meterlake.streaming.upsert import read_table
 
 
 def upload_files_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -41,5 +42,7 @@ def start_bronze_stream(
 
 
 def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
-    """Bronze rows of every ingested file with their file name."""
-    return spark.read.parquet(bronze_path).select(*READING_COLUMNS, "file_name")
+    """Bronze rows of every ingested file with their file name (empty before the first file)."""
+    empty = csv_scan_typed(spark.createDataFrame([], "file_name string, line_no bigint, line string"), with_file_name=True)
+    table = read_table(empty, bronze_path)
+    return (empty if table is None else table).select(*READING_COLUMNS, "file_name")

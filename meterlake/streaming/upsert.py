@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 from meterlake.sources.tables import is_missing_path_error
 
 
-def read_table(df_for_session: DataFrame, path: str) -> DataFrame | None:
+def read_table(df_for_session: DataFrame, path: str, schema=None) -> DataFrame | None:
+    """The Parquet table at ``path`` (with ``schema`` if given), or None when it does not exist."""
+    reader = df_for_session.sparkSession.read
+    if schema is not None:
+        reader = reader.schema(schema)
     try:
-        return df_for_session.sparkSession.read.parquet(path)
+        return reader.parquet(path)
     except AnalysisException as err:
         if is_missing_path_error(err):
             return None
