@@ -10,11 +10,13 @@ from __future__ import annotations
 import logging
 import posixpath
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from meterlake.operators import gold, reports
+from meterlake.plans.concurrent import run_all
 from meterlake.sources import sinks
 
 
@@ -51,28 +53,41 @@ class ExportResult:
     error: str | None
 
 
+def _export_one(name: str, df: DataFrame, root: str) -> list[ExportResult]:
+    """Parquet (unless CSV-only) then CSV from the written Parquet; every attempt recorded."""
+    results = []
+    source = df
+    formats = ["csv"] if name in CSV_ONLY else ["parquet", "csv"]
+    for fmt in formats:
+        path = posixpath.join(root.rstrip("/"), fmt, name)
+        try:
+            if fmt == "parquet":
+                sinks.parquet_sink(df, path)
+                source = df.sparkSession.read.parquet(path)
+            else:
+                sinks.csv_sink(source, path)
+            results.append(ExportResult(name, fmt, path, True, None))
+        except Exception as err:  # reported to the caller, never swallowed
+            results.append(ExportResult(name, fmt, path, False, f"{type(err).__name__}: {err}"))
+    return results
+
+
 def gold_export(frames: dict[str, DataFrame], root: str) -> list[ExportResult]:
     """Writes each frame as Parquet (unless CSV-only) and as CSV with a header.
 
     The CSV copy is made from the written Parquet, so each aggregate is
-    computed once.  Every export is attempted; a failure is recorded with its
-    message instead of stopping the others or being hidden.
+    computed once; the frames are exported concurrently.  Every export is
+    attempted; a failure is recorded with its message instead of stopping the
+    others or being hidden.
     """
+    outcomes = run_all({name: partial(_export_one, name, df, root) for name, df in frames.items()})
     results = []
-    for name, df in frames.items():
-        source = df
-        formats = ["csv"] if name in CSV_ONLY else ["parquet", "csv"]
-        for fmt in formats:
-            path = posixpath.join(root.rstrip("/"), fmt, name)
-            try:
-                if fmt == "parquet":
-                    sinks.parquet_sink(df, path)
-                    source = df.sparkSession.read.parquet(path)
-                else:
-                    sinks.csv_sink(source, path)
-                results.append(ExportResult(name, fmt, path, True, None))
-            except Exception as err:  # reported to the caller, never swallowed
-                results.append(ExportResult(name, fmt, path, False, f"{type(err).__name__}: {err}"))
+    for name in frames:
+        outcome = outcomes[name]
+        if isinstance(outcome, BaseException):
+            results.append(ExportResult(name, "any", root, False, f"{type(outcome).__name__}: {outcome}"))
+        else:
+            results.extend(outcome)
     return results
 
 

@@ -7,9 +7,12 @@ rather than recomputing it.  Row counts are taken from the written tables.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators import cleaning, gold, reports
+from meterlake.plans.concurrent import raise_first, run_all
 from meterlake.plans.lake import Lake
 from meterlake.sources import catalog, csv_uploads, sinks
 
@@ -60,14 +63,19 @@ def gold_frames(silver: DataFrame) -> dict[str, DataFrame]:
 
 
 def publish_gold(spark: SparkSession, silver: DataFrame, lake: Lake) -> dict[str, DataFrame]:
-    """Writes and registers the monthly, daily and hourly gold tables (64-bit counts)."""
+    """Writes and registers the monthly, daily and hourly gold tables (64-bit counts).
+
+    The three writes are independent and run concurrently; any failure is
+    raised after all have finished, before anything is registered.
+    """
     _databases(spark, lake, [GOLD])
+    frames = gold_frames(silver)
+    writes = {t: partial(sinks.parquet_sink, df, lake.path(GOLD, t)) for t, df in frames.items()}
+    raise_first(run_all(writes))
     out = {}
-    for table, df in gold_frames(silver).items():
-        path = lake.path(GOLD, table)
-        sinks.parquet_sink(df, path)
+    for table, df in frames.items():
         name = lake.table(GOLD, table)
-        catalog.register_table(spark, name, path, df)
+        catalog.register_table(spark, name, lake.path(GOLD, table), df)
         out[table] = spark.table(name)
     return out
 
