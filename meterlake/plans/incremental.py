@@ -76,7 +76,14 @@ def merge_days(spark: SparkSession, table_path: str, readings: DataFrame) -> Non
     silver = cleaning.normalize_values(cleaning.clean_rows(readings)).withColumns(
         {"month": reading_month(), "_day": F.to_date("received_at")}
     )
-    parts = batch_components(silver, extra_keys=["_day"]).checkpoint(eager=True)
+    parts = batch_components(silver, extra_keys=["_day"]).persist()
+    try:
+        _merge_parts(spark, table_path, parts)
+    finally:
+        parts.unpersist()
+
+
+def _merge_parts(spark: SparkSession, table_path: str, parts: DataFrame) -> None:
     months = [r[0] for r in parts.select("month").distinct().collect()]
     if not months:
         return

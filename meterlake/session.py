@@ -34,6 +34,8 @@ def cluster_conf(
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes // 2),
         "spark.sql.sources.partitionOverwriteMode": "static",
+        # Remove checkpoint files (upserts, k-means steps) once nothing refers to them.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),

@@ -32,24 +32,29 @@ def upsert_partitions(changed: DataFrame, path: str, keys: list[str], partition_
     """Replaces the rows of ``changed``'s keys in the table at ``path``.
 
     ``changed`` must carry ``partition_col``; the partitions it touches are a
-    small list (months or hash buckets) used to prune the read.
+    small list (months or hash buckets) used to prune the read.  ``changed`` is
+    kept for the duration of the call only; the merged rows are checkpointed
+    because they are written over the files they were read from.
     """
-    changed = changed.checkpoint(eager=True)
-    touched = [r[0] for r in changed.select(partition_col).distinct().collect()]
-    if not touched:
-        return
-    current = read_table(changed, path)
-    if current is None:
-        merged = changed
-    else:
-        kept = current.where(F.col(partition_col).isin(touched)).join(
-            changed.select(*keys), keys, "left_anti"
+    changed = changed.persist()
+    try:
+        touched = [r[0] for r in changed.select(partition_col).distinct().collect()]
+        if not touched:
+            return
+        current = read_table(changed, path)
+        if current is None:
+            merged = changed
+        else:
+            kept = current.where(F.col(partition_col).isin(touched)).join(
+                changed.select(*keys), keys, "left_anti"
+            )
+            # Cut the dependency on the files about to be overwritten.
+            merged = kept.unionByName(changed).checkpoint(eager=True)
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition_col)
+            .parquet(path)
         )
-        # Cut the dependency on the files about to be overwritten.
-        merged = kept.unionByName(changed).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    finally:
+        changed.unpersist()
