@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterlake.functions.calendar import parse_timestamp
-
 # A decimal number, optionally signed, with an optional exponent.
 DECIMAL_TEXT_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 # An integer, optionally signed.
@@ -62,7 +60,3 @@ def parse_boolean(text: str | Column) -> Column:
     """'true'/'false' in any case; '1', '0' and anything else null."""
     t = F.lower(F.col(text) if isinstance(text, str) else text)
     return F.when(t == "true", F.lit(True)).when(t == "false", F.lit(False))
-
-
-def parse_reading_timestamp(text: str | Column) -> Column:
-    return parse_timestamp(text)

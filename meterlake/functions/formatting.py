@@ -19,9 +19,3 @@ def mean_label(col: str | Column) -> Column:
     """Two decimals (halves to even), integer part grouped by commas, e.g. '1,234.50'."""
     c = F.col(col) if isinstance(col, str) else col
     return F.format_number(F.bround(c, 2), 2)
-
-
-def hour_label(col: str | Column) -> Column:
-    """Unpadded clock time of an hour of day, e.g. '7:00'."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.format_string("%d:00", c)

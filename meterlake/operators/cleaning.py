@@ -46,8 +46,11 @@ def keep_positive(df: DataFrame, column: str = "power_consumption") -> DataFrame
 
 
 def clean_rows(readings: DataFrame) -> DataFrame:
-    """Rows with a time, a region and a positive, non-NaN consumption; values untouched."""
-    return readings.where(is_clean_reading())
+    """Rows with a time, a region and a positive, non-NaN consumption; values untouched.
+
+    The same rule as ``is_clean_reading``, applied as its two steps.
+    """
+    return keep_positive(drop_missing(readings))
 
 
 def normalize_values(df: DataFrame) -> DataFrame:
@@ -95,12 +98,7 @@ def silver_analysis(readings: DataFrame) -> DataFrame:
 
 def silver_basic(readings: DataFrame) -> DataFrame:
     """Basic silver: drop rows missing time, region or consumption; keep zero and negatives."""
-    kept = readings.where(
-        F.col("timestamp").isNotNull()
-        & F.col("region").isNotNull()
-        & is_number("power_consumption")
-    )
-    return normalize_values(kept.select(*READING_COLUMNS))
+    return normalize_values(drop_missing(readings).select(*READING_COLUMNS))
 
 
 # Reject reasons, in the order they are checked.

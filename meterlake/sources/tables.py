@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.schema import READING_COLUMNS
+from meterlake.sources import catalog
 from meterlake.sources.csv_uploads import csv_scan_typed
 
 READINGS = "meter_readings"
@@ -62,8 +63,8 @@ def table_or_csv_scan(
     to the fallback; any other failure is raised.  Both paths stay distributed:
     the fallback parses the upload lines on the executors.
     """
-    if "/" not in source and spark.catalog.tableExists(source):
-        return spark.table(source).select(*READING_COLUMNS)
+    if "/" not in source and catalog.table_exists(spark, source):
+        return table_scan(spark, source).select(*READING_COLUMNS)
     if "/" in source:
         try:
             return parquet_scan(spark, source).select(*READING_COLUMNS)
