@@ -8,6 +8,7 @@ from meterlake.schema import LANDED_SCHEMA
 
 NAN = float("nan")
 
+# Made-up readings for the tests, one per cleaning edge case:
 # (id, timestamp, region, voltage, power_consumption, power_factor, outage_flag, temperature, rainfall)
 EDGE_ROWS = [
     (1, "2025-01-05 00:00:00", "Aceh", 170.0, 1.0, -0.5, True, 24.0, 1.0),

@@ -129,6 +129,7 @@ def test_upload_audit_of_odd_lines(spark):
 
 
 def test_inferred_scan_types(spark):
+    # A made-up headed file for the test.
     lines = [
         ("f.csv", 1, "n,x,flag,when,name"),
         ("f.csv", 2, "1,1.5,True,2025-01-01 00:00:00,a"),

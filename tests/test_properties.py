@@ -78,6 +78,7 @@ def test_field_split_and_count_match_python_csv(spark, lines):
 def test_quoted_empty_fields_parse_as_null(spark):
     from meterlake.sources import csv_uploads
 
+    # A made-up upload line for the test.
     lines = spark.createDataFrame([("f", 2, '2025-01-01 00:00:00,"",Aceh,""')], "file_name string, line_no bigint, line string")
     row = csv_uploads.csv_scan_typed(lines).first()
     assert row.meter_id is None and row.region == "Aceh" and row.voltage is None

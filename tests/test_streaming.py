@@ -20,6 +20,7 @@ def rows(df):
 
 
 def reading(ts, meter, region, kwh, received):
+    """A made-up landed reading for the tests."""
     return (ts, meter, region, 220.0, 1.0, kwh, 0.9, False, 30.0, 80.0, 0.0, "clear", 3.0, 1.0, "urban", 1.0, "services", 3.0, received)
 
 
