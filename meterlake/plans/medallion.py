@@ -17,7 +17,6 @@ from meterlake.plans.lake import Lake
 from meterlake.sources import catalog, csv_uploads, sinks
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
-LAYERS = [BRONZE, SILVER, GOLD]
 
 
 def _databases(spark: SparkSession, lake: Lake, layers: list[str]) -> None:
@@ -51,9 +50,6 @@ def publish_silver(spark: SparkSession, bronze: DataFrame, lake: Lake) -> DataFr
     return spark.table(name)
 
 
-GOLD_TABLES = ["monthly_consumption", "daily_consumption", "hourly_patterns"]
-
-
 def gold_frames(silver: DataFrame) -> dict[str, DataFrame]:
     return {
         "monthly_consumption": gold.monthly_consumption(silver),
@@ -126,9 +122,6 @@ def _corr_sql(x: str, y: str) -> str:
     return f"CASE WHEN {r} IS NOT NULL THEN greatest(-1.0D, least(1.0D, {r})) END"
 
 
-VIEWS = ["regional_performance", "weather_impact", "peak_hours"]
-
-
 def publish_views(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
     """Creates or replaces the three analytics views over the gold tables."""
     monthly = catalog.quote(lake.table(GOLD, "monthly_consumption"))
