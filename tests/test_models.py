@@ -156,3 +156,18 @@ def test_clusters_with_fewer_regions_than_k(spark):
     two = {r.region: r.cluster for r in models.region_clusters(profile.where("region IN ('R00', 'R20')"), k=3).collect()}
     assert two == {"R00": 0, "R20": 1}
     assert models.region_clusters(profile.limit(0), k=3).count() == 0
+
+
+def test_tamper_scores_every_meter_in_the_readings(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from meterlake.sources import tables
+
+    readings = tables.read_readings(spark, sf0001)
+    # A made-up meter whose only reading has no time.
+    extra = readings.limit(1).withColumn("meter_id", F.lit("MTR-NO-TIME")).withColumn("timestamp", F.lit(None).cast("timestamp_ntz"))
+    scores = models.tamper_classifier(readings.unionByName(extra), tables.read_inspections(spark, sf0001))
+    want = {r[0] for r in readings.unionByName(extra).where("meter_id IS NOT NULL").select("meter_id").distinct().collect()}
+    got = {r.meter_id: r.score for r in scores.collect()}
+    assert set(got) == want
+    assert all(0.0 <= s <= 1.0 for s in got.values())
