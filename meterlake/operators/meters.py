@@ -157,7 +157,7 @@ def outage_episodes(readings: DataFrame) -> DataFrame:
     )
 
 
-def _row_struct(df: DataFrame, cols: list[str]):
+def _row_struct(cols: list[str]):
     return F.struct(*[F.col(c) for c in cols])
 
 
@@ -179,7 +179,7 @@ def meter_last_state(readings: DataFrame) -> DataFrame:
     """Each meter's most recent reading: greatest timestamp, then latest arrival, then values."""
     cols = [c for c in LANDED_COLUMNS if c in readings.columns]
     keyed = readings.where(F.col("meter_id").isNotNull() & F.col("timestamp").isNotNull())
-    row = _row_struct(keyed, cols)
+    row = _row_struct(cols)
     order = F.struct(F.col("timestamp"), F.col("received_at"), row)
     latest = keyed.groupBy("meter_id").agg(F.max_by(row, order).alias("_row"))
     return latest.select(*[F.col(f"_row.{c}").alias(c) for c in cols])

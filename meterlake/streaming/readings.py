@@ -72,7 +72,7 @@ def start_daily_stream(
     return _trigger(writer, available_now).start()
 
 
-def _read_or_empty(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
+def _read_or_empty(path: str, empty: DataFrame) -> DataFrame:
     """The table at ``path``, or ``empty`` when no batch has written it yet."""
     table = read_table(empty, path, schema=empty.schema)
     return empty if table is None else table
@@ -85,7 +85,7 @@ def _no_readings(spark: SparkSession) -> DataFrame:
 def read_daily_table(spark: SparkSession, daily_path: str) -> DataFrame:
     """The daily table as maintained by ``start_daily_stream``, without its partition column."""
     empty = gold.daily_consumption(cleaning.silver_clean(_no_readings(spark)))
-    return _read_or_empty(spark, daily_path, empty).select(*empty.columns)
+    return _read_or_empty(daily_path, empty).select(*empty.columns)
 
 
 STATE_BUCKETS = 64
@@ -124,10 +124,10 @@ def start_meter_state_stream(
 
 def read_meter_state(spark: SparkSession, state_path: str) -> DataFrame:
     """Each meter's newest reading as kept by ``start_meter_state_stream``."""
-    return _read_or_empty(spark, state_path, _no_readings(spark)).select(*LANDED_COLUMNS)
+    return _read_or_empty(state_path, _no_readings(spark)).select(*LANDED_COLUMNS)
 
 
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     """Silver as committed by ``start_silver_stream``: the 18 columns, calendar keys, year, month."""
     empty = cleaning.silver_clean(_no_readings(spark))
-    return _read_or_empty(spark, silver_path, empty).select(*empty.columns)
+    return _read_or_empty(silver_path, empty).select(*empty.columns)
