@@ -71,3 +71,22 @@ def test_series_jobs_scan_and_shuffle_the_points_once(spark, sf001, name):
 
 def test_latest_reading_limits_each_key_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan_text(jobs.latest_reading_per_meter_time(spark, sf001))
+
+
+def test_hot_meter_points_spread_over_many_partitions(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from meterlake.operators import meters
+    from meterlake.sources import tables
+
+    readings = tables.read_readings(spark, sf001)
+    hot = readings.groupBy("meter_id").count().orderBy(F.desc("count")).first()["meter_id"]
+    previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        pts = meters._meter_points(readings, with_flag=True)
+        used = pts.where(F.col("meter_id") == hot).select(F.spark_partition_id()).distinct().count()
+        total = pts.rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
+    assert total > 1 and used == total
