@@ -90,3 +90,26 @@ def test_hot_meter_points_spread_over_many_partitions(spark, sf001):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
     assert total > 1 and used == total
+
+
+@pytest.mark.parametrize("name", ["consumption_anomalies", "meter_consumption_anomalies", "outage_episodes"])
+def test_same_rows_without_broadcast_joins(spark, sf001, name):
+    from tests.support import assert_same_rows
+
+    with_broadcast = [tuple(r) for r in getattr(jobs, name)(spark, sf001).collect()]
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    previous = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    try:
+        df = getattr(jobs, name)(spark, sf001)
+        rows = [tuple(r) for r in df.collect()]
+        plan = plan_text(df)
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "BroadcastHashJoin" not in plan
+    assert_same_rows(rows, with_broadcast, rel=1e-12)
