@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.llm import exact_dedup, html_text, mixing, url_trust, warc
+from meterlake.llm import contamination, exact_dedup, html_text, mixing, quality, url_trust, warc
 
 URL_RULES = (
     ("allow", "org/"),
@@ -32,6 +32,24 @@ def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return html_text.extract_main_text(_table(spark, data_dir, "pages"))
 
 
+def held_out(doc_id: Column) -> Column:
+    """A fifth of all ids, by their checksum, whose labels are never learned from."""
+    return F.crc32(doc_id.cast("string")) % 5 == 0
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document by a model of the labels outside the held-out fifth."""
+    docs = _table(spark, data_dir, "documents")
+    labels = _table(spark, data_dir, "labels").filter(~held_out(F.col("doc_id")))
+    scores = quality.score_quality(docs, quality.fit_quality(docs, labels))
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie in passages of benchmark items."""
+    return contamination.find_contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all sources by target weights takes from each document."""
     mix = mixing.mix_sources(_table(spark, data_dir, "documents"))
