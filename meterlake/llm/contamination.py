@@ -90,13 +90,16 @@ def proximity_matches(index: DataFrame, anchors: DataFrame, within: int = WINDOW
 
 def phrase_matches(docs: DataFrame, items: DataFrame, places: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Document words that lie in a full window of an item: doc_id, item_id, position."""
-    by_document = places.join(items, "item").groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "item_words", "shift")).alias("places"))
+    by_document = stored(places.groupBy("doc_id").agg(F.collect_list(F.struct("item", "shift")).alias("places")), "phrase-places")
+    # The ids alone are narrow: the texts of all other documents go before any is moved.
     compared = (
         docs.select("doc_id", "text")
-        .join(stored(by_document, "phrase-places"), "doc_id")
+        .join(stored(by_document.select("doc_id"), "phrase-documents"), "doc_id", "left_semi")
+        .join(by_document, "doc_id")
         .select("doc_id", words(F.col("text")).alias("doc_words"), "places")
         .select("doc_id", "doc_words", F.explode("places").alias("at"))
-        .select("doc_id", "at.item_id", "at.item_words", F.greatest("at.shift", F.lit(0)).alias("start"), F.greatest(-F.col("at.shift"), F.lit(0)).alias("skip"), "doc_words")
+        .join(items.withColumnRenamed("item", "item_key"), F.col("at.item") == F.col("item_key"))
+        .select("doc_id", "item_id", "item_words", F.greatest("at.shift", F.lit(0)).alias("start"), F.greatest(-F.col("at.shift"), F.lit(0)).alias("skip"), "doc_words")
         .withColumn("n", F.least(F.size("item_words") - F.col("skip"), F.size("doc_words") - F.col("start")))
         .withColumn(
             "same",

@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.llm import contamination, exact_dedup, html_text, mixing, quality, url_trust, warc
+from meterlake.llm import contamination, exact_dedup, html_text, mixing, quality, set_join, url_trust, warc
 
 URL_RULES = (
     ("allow", "org/"),
@@ -50,6 +50,11 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination.find_contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate component of every document, by four-word shingles at a similarity of 0.85."""
+    return set_join.near_duplicates(_table(spark, data_dir, "documents"), words=4, percent=85)
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all sources by target weights takes from each document."""
     mix = mixing.mix_sources(_table(spark, data_dir, "documents"))
