@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.llm import contamination, exact_dedup, html_text, mixing, quality, set_join, url_trust, warc
+from meterlake.llm import contamination, exact_dedup, html_text, mixing, pseudo_likelihood, quality, set_join, suffix_dedup, url_trust, warc
 
 URL_RULES = (
     ("allow", "org/"),
@@ -45,6 +45,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well every document is predicted, word by word, from its own context."""
+    return pseudo_likelihood.pseudo_likelihood(_table(spark, data_dir, "documents"))
+
+
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that lie in passages of benchmark items."""
     return contamination.find_contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
@@ -61,6 +66,12 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without the passages of earlier documents."""
+    cut = suffix_dedup.remove_repeats(_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to compressed archives, read them back and list their records."""
     records = warc.read_archives(warc.write_archives(_table(spark, data_dir, "pages")), payloads=False)
