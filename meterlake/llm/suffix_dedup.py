@@ -28,8 +28,9 @@ from meterlake.llm.store import stored
 
 MATCH_BYTES = 50
 GRAM_BYTES = 12
-#: A bucket gets about this many bytes of text.
-BUCKET_BYTES = 6 << 20
+#: A bucket gets about this many bytes of text, a task the buckets of eight times as many.
+BUCKET_BYTES = 1 << 20
+BUCKETS_PER_TASK = 8
 #: A task sends its suffixes on after this many bytes of text.
 BATCH_BYTES = 32 << 20
 LAST = 2**63 - 1
@@ -110,29 +111,28 @@ class SuffixLevels:
         self.levels: list[tuple[np.ndarray, np.ndarray]] = []
 
     @staticmethod
-    def _sorted(keys: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order = np.argsort(keys, kind="stable")
-        keys, documents = keys[order], documents[order]
+    def _distinct(keys: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
         return keys[first], np.minimum.reduceat(documents, first)
 
     def add(self, keys: np.ndarray, documents: np.ndarray) -> None:
-        """Sort a batch and merge it with all levels that are not larger than what has been merged so far."""
+        """Merge a sorted batch with all levels that are not much larger than what has been merged so far."""
         if not len(keys):
             return
-        level = self._sorted(keys, documents)
+        level = self._distinct(keys, documents)
         while self.levels and len(self.levels[-1][0]) <= 2 * len(level[0]):
             other = self.levels.pop()
-            level = self._sorted(np.concatenate([other[0], level[0]]), np.concatenate([other[1], level[1]]))
+            keys = np.concatenate([other[0], level[0]])
+            order = np.argsort(keys, kind="stable")
+            level = self._distinct(keys[order], np.concatenate([other[1], level[1]])[order])
         self.levels.append(level)
 
     def known_before(self, keys: np.ndarray, documents: np.ndarray) -> np.ndarray:
-        """Whether a level has the key from a document with a smaller id."""
-        order = np.argsort(keys)
-        wanted, known = keys[order], np.zeros(len(keys), bool)
+        """Of each of the sorted keys, whether a level has it from a document with a smaller id."""
+        known = np.zeros(len(keys), bool)
         for have, first in self.levels:
-            at = np.minimum(np.searchsorted(have, wanted), len(have) - 1)
-            known[order] |= (have[at] == wanted) & (first[at] < documents[order])
+            at = np.minimum(np.searchsorted(have, keys), len(have) - 1)
+            known |= (have[at] == keys) & (first[at] < documents)
         return known
 
 
@@ -171,12 +171,17 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Over the packed batches of whole buckets, ordered by bucket: the removed spans."""
 
     def removed(bucket: list[bytes]) -> Iterator[pd.DataFrame]:
-        index = SuffixLevels()
+        index, arrays = SuffixLevels(), []
         for packed in bucket:
-            index.add(*suffix_keys(packed)[:2])
-        for packed in bucket:
-            keys, documents, starts = suffix_keys(packed)
-            known = index.known_before(keys, documents)
+            keys, documents, _ = suffix_keys(packed)
+            order = np.argsort(keys, kind="stable")
+            arrays.append((keys[order], order.astype(np.int32)))
+            index.add(arrays[-1][0], documents[order])
+        for packed, (keys, order) in zip(bucket, arrays, strict=True):
+            documents, starts, counts, _ = unpack(packed)
+            documents, starts = np.repeat(documents, counts), _offsets(starts, counts)
+            known = np.zeros(len(keys), bool)
+            known[order] = index.known_before(keys, documents[order])
             documents, starts = documents[known], starts[known]
             if len(starts):
                 new = np.append(True, (documents[1:] != documents[:-1]) | (starts[1:] != starts[:-1] + 1))
@@ -218,9 +223,10 @@ def remove_repeats(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFra
     spark = docs.sparkSession
     texts = docs.select("doc_id", F.coalesce("doc_id", F.lit(LAST)).alias("id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // bucket_bytes)
+    n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // (bucket_bytes * BUCKETS_PER_TASK))
+    n_buckets = n_tasks * BUCKETS_PER_TASK
     sent = texts.select("id", "text").mapInPandas(lambda batches: _send(batches, n_buckets), "bucket long, packed binary")
-    spans = sent.repartition(n_buckets, "bucket").sortWithinPartitions("bucket").mapInPandas(_scan, "id long, first long, end long")
+    spans = sent.repartition(n_tasks, "bucket").sortWithinPartitions("bucket").mapInPandas(_scan, "id long, first long, end long")
     by_document = stored(spans.groupBy("id").agg(F.collect_list("first").alias("firsts"), F.collect_list("end").alias("ends")), "removed-spans")
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
