@@ -417,10 +417,10 @@ def tamper_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_monthly_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly gold table kept by folding arrival days in by upsert; last week day by day."""
+    """Monthly gold table kept by folding arrival days in by upsert."""
     run = fresh_run_dir(spark, "monthly-merge")
     readings = _readings(spark, data_dir)
-    return incremental.incremental_refresh(spark, readings, f"{run}/monthly", daily_batches=7)
+    return incremental.incremental_refresh(spark, readings, f"{run}/monthly")
 
 
 def generate_readings(spark: SparkSession, data_dir: str) -> DataFrame:

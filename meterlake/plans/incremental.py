@@ -1,12 +1,11 @@
 """Incremental upkeep of the monthly gold table: each arrival day's readings are folded
-into the (region, month) rows by upsert instead of a full recomputation.
-
-The table stores mergeable components (sums and non-null counts) and, per row,
-the last arrival day folded into it.  Days are applied oldest first; a row
-already holding a day skips it, so replaying a batch, or redoing one that failed
-halfway, leaves the table unchanged.  Several days can be folded in one job,
-each still applied once per row.  Only the months a batch touches are rewritten
-(dynamic partition overwrite).
+in by upsert instead of a full recomputation.
+
+The table stores mergeable components (sums and non-null counts) per region, month
+and arrival day, partitioned by arrival day.  Merging a day replaces that day's part
+and no other, so a day can be merged again when more of its readings have landed, and
+replaying a batch, or redoing one that failed halfway, leaves the table unchanged.
+Reading adds up the parts: one small row per region, month and arrival day.
 """
 
 from __future__ import annotations
@@ -51,11 +50,6 @@ def batch_components(silver: DataFrame, extra_keys: list[str] | None = None) ->
     return silver.groupBy("region", "month", *(extra_keys or [])).agg(*aggs)
 
 
-def _add(a: Column, b: Column) -> Column:
-    """Null-aware addition: null only when both sides are null."""
-    return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
-
-
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -66,53 +60,19 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def merge_days(spark: SparkSession, table_path: str, readings: DataFrame) -> None:
-    """Folds the readings of one or more arrival days into the monthly table.
+    """Puts the parts of one or more arrival days into the table, in place of their earlier parts.
 
-    Components are built per (region, month, arrival day); a (region, month)
-    row adds only the days after the last one it already holds, so each day is
-    applied exactly once whatever the batching, and replaying days changes
-    nothing.  Only the months touched are rewritten.
+    ``readings`` holds everything that has landed on each of its arrival days so far.
     """
     silver = cleaning.normalize_values(cleaning.clean_rows(readings)).withColumns(
-        {"month": reading_month(), "_day": F.to_date("received_at")}
-    )
-    parts = batch_components(silver, extra_keys=["_day"]).persist()
-    try:
-        _merge_parts(spark, table_path, parts)
-    finally:
-        parts.unpersist()
-
-
-def _merge_parts(spark: SparkSession, table_path: str, parts: DataFrame) -> None:
-    months = [r[0] for r in parts.select("month").distinct().collect()]
-    if not months:
-        return
-    current = _read(spark, table_path)
-    if current is not None:
-        held = current.where(F.col("month").isin(months)).select("region", "month", "last_batch")
-        parts = parts.join(held, ["region", "month"], "left").where(
-            F.col("last_batch").isNull() | (F.col("_day") > F.col("last_batch"))
-        )
-    new = parts.groupBy("region", "month").agg(
-        *[F.sum(c).alias(c) for c in SUM_COMPONENTS], F.max("_day").alias("_newest")
+        {"month": reading_month(), "arrival_day": F.to_date("received_at")}
     )
-    if current is None:
-        merged = new.withColumnRenamed("_newest", "last_batch")
-    else:
-        old = current.where(F.col("month").isin(months)).select(
-            "region", "month", "last_batch", *[F.col(c).alias(f"old_{c}") for c in SUM_COMPONENTS]
-        )
-        joined = old.join(new, ["region", "month"], "full_outer")
-        merged = joined.select(
-            "region",
-            "month",
-            *[_add(F.col(f"old_{c}"), F.col(c)).alias(c) for c in SUM_COMPONENTS],
-            F.greatest(F.col("last_batch"), F.col("_newest")).alias("last_batch"),
-        ).checkpoint(eager=True)
     (
-        merged.write.mode("overwrite")
+        batch_components(silver, extra_keys=["arrival_day"])
+        .repartition("arrival_day")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
+        .partitionBy("arrival_day")
         .parquet(table_path)
     )
 
@@ -123,24 +83,24 @@ def merge_batch(spark: SparkSession, table_path: str, readings: DataFrame, batch
 
 
 def last_merged_day(spark: SparkSession, table_path: str) -> dt.date | None:
-    """The latest arrival day folded into the table (the merge watermark)."""
+    """The latest arrival day in the table; more of its readings may land later."""
     current = _read(spark, table_path)
-    return None if current is None else current.agg(F.max("last_batch")).first()[0]
+    return None if current is None else current.agg(F.max("arrival_day")).first()[0]
 
 
-def _empty_state(spark: SparkSession) -> DataFrame:
+def _empty_parts(spark: SparkSession) -> DataFrame:
     """An empty table of components, for a table no batch has written yet."""
     from meterlake.schema import LANDED_SCHEMA
 
-    none = cleaning.clean_rows(spark.createDataFrame([], LANDED_SCHEMA)).withColumn("month", reading_month())
-    return batch_components(none).withColumn("last_batch", F.lit(None).cast("date"))
+    return batch_components(cleaning.clean_rows(spark.createDataFrame([], LANDED_SCHEMA)).withColumn("month", reading_month()))
 
 
 def read_monthly(spark: SparkSession, table_path: str) -> DataFrame:
     """The monthly gold table (same columns as the full recomputation) from its components."""
     t = _read(spark, table_path)
     if t is None:
-        t = _empty_state(spark)
+        t = _empty_parts(spark)
+    t = t.groupBy("region", "month").agg(*[F.sum(c).alias(c) for c in SUM_COMPONENTS])
 
     def mean(prefix: str) -> Column:
         return F.try_divide(F.col(f"{prefix}_sum"), F.col(f"{prefix}_n").cast("double"))
@@ -167,26 +127,12 @@ def arrival_days(readings: DataFrame) -> list[dt.date]:
     return [r[0] for r in readings.select(F.to_date("received_at").alias("d")).distinct().orderBy("d").collect()]
 
 
-def incremental_refresh(
-    spark: SparkSession, readings: DataFrame, table_path: str, daily_batches: int | None = None
-) -> DataFrame:
-    """Folds every arrival day newer than the table's watermark into the monthly table.
+def incremental_refresh(spark: SparkSession, readings: DataFrame, table_path: str) -> DataFrame:
+    """Merges every arrival day from the table's latest one on, that day included, and returns the monthly table.
 
-    With ``daily_batches`` set, the pending days before the last
-    ``daily_batches`` ones are folded in one job (still day by day per row, see
-    ``merge_days``) and the last ones in one job each; the table is the same
-    either way.
+    The latest day is merged again because readings may have landed on it since;
+    only readings from that day on are scanned.
     """
-    days = arrival_days(readings)
-    done = last_merged_day(spark, table_path)
-    pending = [d for d in days if done is None or d > done]
-    arrival = F.to_date("received_at")
-    if daily_batches is not None and len(pending) > daily_batches:
-        catch_up, pending = pending[: len(pending) - daily_batches], pending[len(pending) - daily_batches :]
-        merge_days(spark, table_path, readings.where(arrival <= F.lit(catch_up[-1])))
-    elif daily_batches is None and pending:
-        merge_days(spark, table_path, readings.where(arrival >= F.lit(pending[0])))
-        pending = []
-    for day in pending:
-        merge_batch(spark, table_path, readings, day)
+    latest = last_merged_day(spark, table_path)
+    merge_days(spark, table_path, readings if latest is None else readings.where(F.col("received_at") >= F.lit(latest)))
     return read_monthly(spark, table_path)

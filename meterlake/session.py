@@ -20,11 +20,9 @@ def cluster_conf(
     input_bytes: int,
     target_partition_bytes: int = 256 * MIB,
     min_partitions: int = 200,
-    max_partitions: int = 100_000,
 ) -> dict[str, str]:
     """Session settings for jobs reading about ``input_bytes`` of landed data."""
-    partitions = math.ceil(input_bytes / target_partition_bytes)
-    partitions = max(min_partitions, min(max_partitions, partitions))
+    partitions = max(min_partitions, math.ceil(input_bytes / target_partition_bytes))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -72,14 +72,24 @@ def test_incremental_merge_equals_full_and_replay_is_harmless(spark, sf001, scra
     before = rows(incremental.read_monthly(spark, path))
     incremental.merge_batch(spark, path, readings, later[-1])
     assert_same_rows(rows(incremental.read_monthly(spark, path)), before, rel=1e-12)
-    # Replaying an older multi-day span is harmless too: every row already holds those days.
+    # Replaying an older multi-day span is harmless too: each day's part is replaced by itself.
     incremental.merge_days(spark, path, readings.where(arrival <= F.lit(later[0])))
     assert_same_rows(rows(incremental.read_monthly(spark, path)), before, rel=1e-12)
     assert incremental.last_merged_day(spark, path) == later[-1]
-    final = incremental.incremental_refresh(spark, readings, path, daily_batches=3)
+    final = incremental.incremental_refresh(spark, readings, path)
     assert_same_rows(rows(final), rows(jobs.monthly_consumption(spark, sf001)), rel=1e-9)
 
 
+def test_readings_landing_later_on_a_merged_day_are_not_lost(spark, sf0001, scratch):
+    readings = tables.read_readings(spark, sf0001)
+    path = os.path.join(scratch, "half-day")
+    busiest = readings.groupBy(F.to_date("received_at").alias("d")).count().orderBy(F.desc("count"), "d").first()["d"]
+    noon = F.lit(busiest).cast("timestamp_ntz") + F.expr("INTERVAL 12 HOURS")
+    incremental.incremental_refresh(spark, readings.where(F.col("received_at") < noon), path)
+    final = incremental.incremental_refresh(spark, readings, path)
+    assert_same_rows(rows(final), rows(jobs.monthly_consumption(spark, sf0001)), rel=1e-9)
+
+
 def test_one_job_fold_equals_day_by_day(spark, sf0001, scratch):
     readings = tables.read_readings(spark, sf0001)
     at_once = incremental.incremental_refresh(spark, readings, os.path.join(scratch, "a"))
@@ -87,7 +97,7 @@ def test_one_job_fold_equals_day_by_day(spark, sf0001, scratch):
     path = os.path.join(scratch, "b")
     for day in days[:8]:
         incremental.merge_batch(spark, path, readings, day)
-    stepwise = incremental.incremental_refresh(spark, readings, path, daily_batches=2)
+    stepwise = incremental.incremental_refresh(spark, readings, path)
     assert_same_rows(rows(stepwise), rows(at_once), rel=1e-9)
     assert_same_rows(rows(at_once), rows(jobs.monthly_consumption(spark, sf0001)), rel=1e-9)
 
