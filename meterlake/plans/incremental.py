@@ -54,7 +54,8 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except AnalysisException as err:
-        if is_missing_path_error(err):
+        # A table that only empty batches have been merged into has no files to tell its columns.
+        if is_missing_path_error(err) or err.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return None
         raise
 
