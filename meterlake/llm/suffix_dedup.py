@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.shingles import blocks, mix
+from meterlake.llm.shingles import BASE, blocks, mix
 from meterlake.llm.store import stored
 
 MATCH_BYTES = 50
@@ -33,19 +33,26 @@ BUCKET_BYTES = 1 << 20
 BUCKETS_PER_TASK = 8
 #: A task sends its suffixes on after this many bytes of text.
 BATCH_BYTES = 32 << 20
+#: Positions hashed at a time, few enough for the processor's cache.
+HASH_RUN = 1 << 14
 LAST = 2**63 - 1
 
 
 def gram_hashes(codes: np.ndarray, size: int) -> np.ndarray:
-    """A hash of the ``size`` bytes from each position on, by doubling."""
-    wide, at, width = codes.astype(np.uint64) + np.uint64(1), 1, size
-    while 2 * at <= width:
-        wide = mix(wide[:-at] * np.uint64(0x9E3779B97F4A7C15) + wide[at:]) if at > 2 else (wide[:-at] << np.uint64(9 * at)) + wide[at:]
-        at *= 2
-    if at < width:
-        rest = width - at
-        wide = mix(wide[:-rest] * np.uint64(0xD6E8FEB86659FD93) + wide[rest:])
-    return wide
+    """A hash of the ``size`` bytes from each position on: a polynomial of the bytes, built by doubling."""
+    found = np.empty(max(0, len(codes) - size + 1), np.uint64)
+    for begin in range(0, len(found), HASH_RUN):
+        run = codes[begin : begin + HASH_RUN + size - 1].astype(np.uint64)
+        run += np.uint64(1)
+        single, at = run, 1
+        for bit in bin(size)[3:]:
+            run = run[:-at] * np.uint64(pow(BASE, at, 2**64)) + run[at:]
+            at *= 2
+            if bit == "1":
+                run = run[:-1] * np.uint64(BASE) + single[at:]
+                at += 1
+        found[begin : begin + HASH_RUN] = mix(run)
+    return found
 
 
 def window_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -174,7 +181,7 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index, arrays = SuffixLevels(), []
         for packed in bucket:
             keys, documents, _ = suffix_keys(packed)
-            order = np.argsort(keys, kind="stable")
+            order = np.argsort(keys)
             arrays.append((keys[order], order.astype(np.int32)))
             index.add(arrays[-1][0], documents[order])
         for packed, (keys, order) in zip(bucket, arrays, strict=True):
