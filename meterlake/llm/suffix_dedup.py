@@ -27,7 +27,7 @@ from meterlake.llm.shingles import BASE, blocks, mix
 from meterlake.llm.store import stored
 
 MATCH_BYTES = 50
-GRAM_BYTES = 12
+GRAM_BYTES = 8
 #: A bucket gets about this many bytes of text, a task the buckets of eight times as many.
 BUCKET_BYTES = 1 << 20
 BUCKETS_PER_TASK = 8
@@ -88,7 +88,7 @@ def stretches(texts: list[bytes], ids: np.ndarray, n_buckets: int) -> tuple[np.n
 
 def pack(documents: np.ndarray, starts: np.ndarray, counts: np.ndarray, text: bytes) -> bytes:
     head = [np.array([len(starts)]), np.diff(documents, prepend=0), starts, counts]
-    return zstandard.ZstdCompressor(level=3).compress(b"".join(x.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes() for x in head) + text)
+    return zstandard.ZstdCompressor(level=5).compress(b"".join(x.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes() for x in head) + text)
 
 
 def unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -233,7 +233,7 @@ def remove_repeats(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFra
     n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // (bucket_bytes * BUCKETS_PER_TASK))
     n_buckets = n_tasks * BUCKETS_PER_TASK
     sent = texts.select("id", "text").mapInPandas(lambda batches: _send(batches, n_buckets), "bucket long, packed binary")
-    spans = sent.repartition(n_tasks, "bucket").sortWithinPartitions("bucket").mapInPandas(_scan, "id long, first long, end long")
+    spans = sent.repartition(n_tasks, "bucket").sortWithinPartitions("bucket").mapInPandas(_scan, "id long, first int, end int")
     by_document = stored(spans.groupBy("id").agg(F.collect_list("first").alias("firsts"), F.collect_list("end").alias("ends")), "removed-spans")
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
