@@ -32,7 +32,7 @@ GRAM_BYTES = 8
 BUCKET_BYTES = 1 << 20
 BUCKETS_PER_TASK = 8
 #: A task sends its suffixes on after this many bytes of text.
-BATCH_BYTES = 32 << 20
+BATCH_BYTES = 24 << 20
 #: Positions hashed at a time, few enough for the processor's cache.
 HASH_RUN = 1 << 14
 LAST = 2**63 - 1
@@ -144,11 +144,10 @@ class SuffixLevels:
 
 
 def _send(batches: Iterator[pd.DataFrame], n_buckets: int) -> Iterator[pd.DataFrame]:
-    held, size = [], 0
+    held, texts, size = [], bytearray(), 0
 
     def flush() -> pd.DataFrame:
         bucket, documents, starts, counts = (np.concatenate([h[k] for h in held]) for k in range(4))
-        texts = b"".join(h[4] for h in held)
         lengths = counts + MATCH_BYTES - 1
         first = np.cumsum(lengths) - lengths
         order = np.argsort(bucket, kind="stable")
@@ -165,11 +164,13 @@ def _send(batches: Iterator[pd.DataFrame], n_buckets: int) -> Iterator[pd.DataFr
             bucket, documents, starts, counts, places = stretches(block, ids[at : at + len(block)], n_buckets)
             at += len(block)
             codes = np.frombuffer(b"".join(block), np.uint8)
-            held.append((bucket, documents, starts, counts, codes[_offsets(places, counts + MATCH_BYTES - 1)].tobytes() if len(places) else b""))
+            held.append((bucket, documents, starts, counts))
+            if len(places):
+                texts += codes[_offsets(places, counts + MATCH_BYTES - 1)].data
             size += len(codes)
             if size >= BATCH_BYTES:
                 yield flush()
-                held, size = [], 0
+                held, texts, size = [], bytearray(), 0
     if held:
         yield flush()
 
