@@ -7,6 +7,7 @@ any size is split across tasks by line and nothing passes through the driver.
 from __future__ import annotations
 
 import csv
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -59,12 +60,33 @@ def parse_reading_lines(lines: DataFrame, keep: list[str] | None = None) -> Data
     )
 
 
+def _glob_pattern(path: str) -> str:
+    """Regular expression for the folders that a path with ``*``, ``?``, ``[...]`` or ``{a,b}`` names."""
+    out, depth = [], 0
+    for token in re.findall(r"\\.|\[[^\]]+\]|.", path, re.DOTALL):
+        if token in ("*", "?"):
+            out.append("[^/]" + token.replace("?", ""))
+        elif token.startswith("[") and len(token) > 1:
+            out.append(token.replace("[!", "[^"))
+        elif token == "{":
+            out.append("(?:")
+            depth += 1
+        elif depth and token in ",}":
+            out.append("|" if token == "," else ")")
+            depth -= token == "}"
+        else:
+            out.append(re.escape(token[-1]))
+    return "".join(out)
+
+
 def _relative_name(landing_root: str):
-    """File path relative to ``landing_root``, matched at its first occurrence."""
+    """File path relative to ``landing_root``, which may hold wildcards; an error for a file outside of it."""
     # Match on the path without its scheme: listed paths may spell it file:/ or file:///.
-    root = landing_root.split(":", 1)[1] if "://" in landing_root or landing_root.startswith("file:") else landing_root
-    root = root.lstrip("/").rstrip("/") + "/"
-    return F.regexp_extract(F.col("_metadata.file_path"), r"^.*?\Q" + root + r"\E(.*)$", 1)
+    root = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(?=/)", "", landing_root).strip("/")
+    # Listed paths are percent-encoded, but for the plus sign.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    name = F.regexp_extract(path, f"(?s)^.*?/{_glob_pattern(root)}/+(.+)$", 1)
+    return F.when(name != "", name).otherwise(F.raise_error(F.concat(path, F.lit(f" is not under {landing_root}"))))
 
 
 _POSITION_SCHEMA = T.StructType(

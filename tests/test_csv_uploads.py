@@ -200,3 +200,16 @@ def test_large_files_are_numbered_exactly_across_splits(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     want = sorted((name, i + 1, line) for name, lines in contents.items() for i, line in enumerate(lines))
     assert got == want
+
+
+@pytest.mark.parametrize("root", ["plain", "with space", "100% + more", "day-*", "day-{1,2}"])
+def test_names_are_relative_to_any_root(spark, tmp_path, root):
+    folder = tmp_path / root.replace("*", "1").replace("{1,2}", "2") / "north"
+    folder.mkdir(parents=True)
+    names = ["a b.csv", "a%20b.csv", "a+b.csv", "é.csv"]
+    for name in names:
+        (folder / name).write_text("\nfirst line is empty\n", encoding="utf-8")
+    lines = csv_uploads.read_upload_files(spark, str(tmp_path / root)).collect()
+    assert sorted((r.file_name, r.line_no, r.line) for r in lines) == sorted(
+        row for name in names for row in [(f"north/{name}", 1, ""), (f"north/{name}", 2, "first line is empty")]
+    )
