@@ -33,6 +33,8 @@ BUCKET_BYTES = 1 << 20
 BUCKETS_PER_TASK = 8
 #: A task sends its suffixes on after this many bytes of text.
 BATCH_BYTES = 24 << 20
+#: Smaller batches of a bucket are sorted together up to this many suffixes.
+SORTED_SUFFIXES = 1 << 20
 #: Positions hashed at a time, few enough for the processor's cache.
 HASH_RUN = 1 << 14
 LAST = 2**63 - 1
@@ -103,12 +105,25 @@ def _offsets(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
-def suffix_keys(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of every suffix in a packed batch: its sort key, document and start."""
-    documents, starts, counts, text = unpack(packed)
+def gathered(bucket: list[tuple[int, bytes]]) -> Iterator[list[bytes]]:
+    """The packed batches of a bucket in order, small ones together."""
+    group, size = [], 0
+    for suffixes, packed in bucket:
+        if group and size + suffixes > SORTED_SUFFIXES:
+            yield group
+            group, size = [], 0
+        group.append(packed)
+        size += suffixes
+    if group:
+        yield group
+
+
+def suffix_keys(group: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Of every suffix in packed batches: its sort key and document."""
+    documents, _, counts, text = (np.concatenate(x) for x in zip(*map(unpack, group), strict=True))
     lengths = counts + MATCH_BYTES - 1
     keys = gram_hashes(text, MATCH_BYTES)[_offsets(np.cumsum(lengths) - lengths, counts)]
-    return keys, np.repeat(documents, counts), _offsets(starts, counts)
+    return keys, np.repeat(documents, counts)
 
 
 class SuffixLevels:
@@ -155,8 +170,8 @@ def _send(batches: Iterator[pd.DataFrame], n_buckets: int) -> Iterator[pd.DataFr
         rows = []
         for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
             if len(part):
-                rows.append((bucket[part[0]], pack(documents[part], starts[part], counts[part], codes[_offsets(first[part], lengths[part])].tobytes())))
-        return pd.DataFrame(rows, columns=["bucket", "packed"])
+                rows.append((bucket[part[0]], counts[part].sum(), pack(documents[part], starts[part], counts[part], codes[_offsets(first[part], lengths[part])].tobytes())))
+        return pd.DataFrame(rows, columns=["bucket", "suffixes", "packed"])
 
     for batch in batches:
         ids, at = batch["id"].to_numpy(), 0
@@ -178,15 +193,16 @@ def _send(batches: Iterator[pd.DataFrame], n_buckets: int) -> Iterator[pd.DataFr
 def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Over the packed batches of whole buckets, ordered by bucket: the removed spans."""
 
-    def removed(bucket: list[bytes]) -> Iterator[pd.DataFrame]:
+    def removed(bucket: list[tuple[int, bytes]]) -> Iterator[pd.DataFrame]:
         index, arrays = SuffixLevels(), []
-        for packed in bucket:
-            keys, documents, _ = suffix_keys(packed)
+        groups = list(gathered(bucket))
+        for group in groups:
+            keys, documents = suffix_keys(group)
             order = np.argsort(keys)
             arrays.append((keys[order], order.astype(np.int32)))
             index.add(arrays[-1][0], documents[order])
-        for packed, (keys, order) in zip(bucket, arrays, strict=True):
-            documents, starts, counts, _ = unpack(packed)
+        for group, (keys, order) in zip(groups, arrays, strict=True):
+            documents, starts, counts = (np.concatenate(x) for x in list(zip(*map(unpack, group), strict=True))[:3])
             documents, starts = np.repeat(documents, counts), _offsets(starts, counts)
             known = np.zeros(len(keys), bool)
             known[order] = index.known_before(keys, documents[order])
@@ -198,11 +214,11 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     held, of = [], None
     for batch in batches:
-        for bucket, packed in zip(batch["bucket"], batch["packed"], strict=True):
+        for bucket, suffixes, packed in zip(batch["bucket"], batch["suffixes"], batch["packed"], strict=True):
             if bucket != of:
                 yield from removed(held)
                 held, of = [], bucket
-            held.append(packed)
+            held.append((suffixes, packed))
     yield from removed(held)
 
 
@@ -233,7 +249,7 @@ def remove_repeats(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFra
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // (bucket_bytes * BUCKETS_PER_TASK))
     n_buckets = n_tasks * BUCKETS_PER_TASK
-    sent = texts.select("id", "text").mapInPandas(lambda batches: _send(batches, n_buckets), "bucket long, packed binary")
+    sent = texts.select("id", "text").mapInPandas(lambda batches: _send(batches, n_buckets), "bucket long, suffixes long, packed binary")
     spans = sent.repartition(n_tasks, "bucket").sortWithinPartitions("bucket").mapInPandas(_scan, "id long, first int, end int")
     by_document = stored(spans.groupBy("id").agg(F.collect_list("first").alias("firsts"), F.collect_list("end").alias("ends")), "removed-spans")
 
