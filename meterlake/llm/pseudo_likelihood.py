@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.shingles import blocks, word_hashes
+from meterlake.llm.store import stored
 
 VOCABULARY = 4096
 OTHER_BUCKETS = 256
@@ -33,8 +34,6 @@ HIDDEN = 16
 SIDE = 2
 STEP_TOKENS = 2048
 RATE = 0.5
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-SPACE = r"[\x20\x09-\x0D]+"
 
 
 @dataclass(frozen=True)
@@ -58,18 +57,29 @@ class Tokens:
         return np.where(self.hashes[at] == words, self.ids[at], other)
 
 
+def word_counts(docs: DataFrame) -> DataFrame:
+    """How often each word, by its hash, occurs in all documents."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for block in blocks(list(batch["text"])):
+                words, n = np.unique(np.concatenate(word_hashes(block)), return_counts=True)
+                yield pd.DataFrame({"word": words.view(np.int64), "n": n})
+
+    return _texts(docs).mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
 def corpus_tokens(docs: DataFrame, size: int = VOCABULARY) -> Tokens:
-    """Count the words of all documents; the ``size`` most frequent (ties by text) get ids of their own."""
-    text = F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER)
-    counts = docs.select(F.explode(F.split(text, SPACE)).alias("word")).filter("word != ''").groupBy("word").agg(F.count("*").alias("n"))
+    """Count the words of all documents; the ``size`` most frequent (ties by hash) get ids of their own."""
+    counts = stored(word_counts(docs), "word-counts")
     top = counts.orderBy(F.desc("n"), "word").limit(size).toPandas()
-    total = docs.select(F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).alias("n")).agg(F.sum("n")).first()[0] or 0
+    total = counts.agg(F.sum("n")).first()[0] or 0
     own = top["n"].to_numpy(np.float64)
     weights = np.concatenate([own, np.full(OTHER_BUCKETS, max(total - own.sum(), 1.0) / OTHER_BUCKETS)])
     before = (np.cumsum(weights) - weights / 2) / weights.sum()
     classes = np.minimum((before * CLASSES).astype(np.int64), CLASSES - 1)
     shares = weights / np.bincount(classes, weights, minlength=CLASSES)[classes]
-    hashes = np.array([word_hashes([w.encode()])[0][0] for w in top["word"]], np.uint64)
+    hashes = top["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
     return Tokens(hashes[order], order, classes, np.log(shares))
 
@@ -82,22 +92,31 @@ def new_network(n_tokens: int, seed: int = 5) -> list[np.ndarray]:
 
 
 def _windows(texts: list[bytes], tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For all tokens of the texts: the words around (one row per place), the token, and its text."""
+    """For all tokens of the texts: the words around (one row per place) and the token; and each text's number of tokens."""
     gap = np.full(SIDE, tokens.padding)
-    coded = [tokens.encode(words) for words in word_hashes(texts)]
-    line = np.concatenate([gap, *(x for c in coded for x in (c, gap))])
-    lengths = np.array([len(c) for c in coded])
-    at = np.flatnonzero(line != tokens.padding)
+    words = word_hashes(texts)
+    lengths = np.array([len(w) for w in words])
+    # Small integers sort by radix, which the training relies on.
+    line = np.full(lengths.sum() + SIDE * (len(texts) + 1), tokens.padding, np.min_scalar_type(tokens.padding))
+    at = np.arange(lengths.sum()) + SIDE * np.repeat(np.arange(1, len(texts) + 1), lengths)
+    target = tokens.encode(np.concatenate(words))
+    line[at] = target
     around = np.stack([line[at + k] for k in (*range(-SIDE, 0), *range(1, SIDE + 1))])
-    return around, line[at], np.repeat(np.arange(len(texts)), lengths)
+    return around, target, lengths
 
 
 def _predict(network: list[np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hidden layer (a row per token) and the classes' log-probabilities (a column per token)."""
     vectors, output, bias = network
-    hidden = np.tanh(sum(vectors[k][row] for k, row in enumerate(around)))
-    logits = hidden @ output + bias
-    logits -= logits.max(axis=1, keepdims=True)
-    return hidden, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+    hidden = vectors[0].take(around[0], axis=0)
+    for place, row in zip(vectors[1:], around[1:], strict=True):
+        hidden += place.take(row, axis=0)
+    np.tanh(hidden, out=hidden)
+    logits = output.T @ hidden.T
+    logits += bias[:, None]
+    logits -= logits.max(axis=0)
+    logits -= np.log(np.exp(logits).sum(axis=0))
+    return hidden, logits
 
 
 def train(network: list[np.ndarray], texts: list[bytes], tokens: Tokens) -> int:
@@ -105,34 +124,36 @@ def train(network: list[np.ndarray], texts: list[bytes], tokens: Tokens) -> int:
     vectors, output, bias = network
     around, target, _ = _windows(texts, tokens)
     order = np.random.default_rng(len(target)).permutation(len(target))
+    around, classes = around[:, order], tokens.classes[target[order]]
     for step in range(0, len(order), STEP_TOKENS):
-        chosen = order[step : step + STEP_TOKENS]
-        context, n = around[:, chosen], len(chosen)
+        context, right = around[:, step : step + STEP_TOKENS], classes[step : step + STEP_TOKENS]
+        n = len(right)
         hidden, log_p = _predict(network, context)
-        error = np.exp(log_p)
-        error[np.arange(n), tokens.classes[target[chosen]]] -= 1
-        back = (error @ output.T) * (1 - hidden**2)
-        output -= RATE / n * (hidden.T @ error)
-        bias -= RATE / n * error.sum(axis=0)
-        for k, row in enumerate(context):
+        error = np.exp(log_p, out=log_p)
+        error[right, np.arange(n)] -= 1
+        back = (error.T @ output.T) * (1 - hidden**2)
+        output -= RATE / n * (error @ hidden).T
+        bias -= RATE / n * error.sum(axis=1)
+        for place, row in zip(vectors, context, strict=True):
             # The mean gradient of each token in this step, a little lower for tokens seen once.
             sort = np.argsort(row, kind="stable")
-            first = np.flatnonzero(np.append(True, np.diff(row[sort]) != 0))
-            seen = np.diff(np.append(first, n))[:, None]
-            vectors[k][row[sort][first]] -= (RATE * np.add.reduceat(back[sort], first) / (seen + 4)).astype(np.float32)
+            held = row[sort]
+            first = np.flatnonzero(np.append(True, held[1:] != held[:-1]))
+            seen = np.diff(first, append=n).astype(np.float32)
+            place[held[first]] -= np.add.reduceat(back.take(sort, axis=0), first) * (RATE / (seen + 4))[:, None]
     return len(target)
 
 
 def score(network: list[np.ndarray], texts: list[bytes], tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
     """Number of tokens and summed log-probability of each text."""
-    around, target, owner = _windows(texts, tokens)
-    sums = np.zeros(len(texts))
-    for step in range(0, len(target), 8 * STEP_TOKENS):
-        part = slice(step, step + 8 * STEP_TOKENS)
+    around, target, lengths = _windows(texts, tokens)
+    found = tokens.log_shares[target]
+    classes = tokens.classes[target]
+    for step in range(0, len(target), STEP_TOKENS):
+        part = slice(step, step + STEP_TOKENS)
         _, log_p = _predict(network, around[:, part])
-        found = log_p[np.arange(len(log_p)), tokens.classes[target[part]]] + tokens.log_shares[target[part]]
-        sums += np.bincount(owner[part], found, minlength=len(texts))
-    return np.bincount(owner, minlength=len(texts)), sums
+        found[part] += log_p[classes[part], np.arange(log_p.shape[1])]
+    return lengths, np.bincount(np.repeat(np.arange(len(texts)), lengths), found, minlength=len(texts))
 
 
 def _texts(docs: DataFrame) -> DataFrame:
