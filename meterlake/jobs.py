@@ -235,6 +235,11 @@ def outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return meters.outage_episodes(_readings(spark, data_dir))
 
 
+def outage_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and length of outage episodes per region and month, to track supply reliability."""
+    return meters.outage_duration_stats(_readings(spark, data_dir))
+
+
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps over two hours in each meter's reading series."""
     return meters.reading_gaps(_readings(spark, data_dir))
@@ -306,6 +311,11 @@ def region_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.region_spelling_audit(_readings(spark, data_dir))
 
 
+def meter_region_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Meters seen under more than one region, to repair meter home regions."""
+    return quality.meter_region_mismatch(_readings(spark, data_dir))
+
+
 # Sources ----------------------------------------------------------------------------
 
 

@@ -5,9 +5,9 @@ One feeder meter can hold a large share of all readings, so nothing here sorts
 or buffers a whole meter in one task:
 
 * aggregates are partial (map-side) first, so a hot meter collapses per task;
-* series operators (gaps, outage episodes) work on (meter, hour) buckets, so
-  a hot meter's points are spread over as many tasks as it has hours, and
-  carry state across buckets through a per-(meter, hour) summary that is one
+* series operators (gaps, outage episodes) work on (meter, day) buckets, so
+  a hot meter's points are spread over as many tasks as it has days, and
+  carry state across buckets through a per-(meter, day) summary that is one
   row per bucket;
 * per-meter rankings use a window with a rank filter, which Spark runs as a
   per-task group limit before the shuffle.
@@ -18,9 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.calendar import reading_date
+from meterlake.functions.calendar import reading_date, reading_month
 from meterlake.functions.measures import agg_count, agg_mean, agg_stddev
 from meterlake.functions.values import is_true
+from meterlake.plans.lake import written_back
 from meterlake.schema import LANDED_COLUMNS
 
 KWH = "power_consumption"
@@ -68,7 +69,7 @@ def top_meters_by_consumption(silver: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def _meter_points(readings: DataFrame, with_flag: bool, bucket: str = "HOUR") -> DataFrame:
+def _meter_points(readings: DataFrame, with_flag: bool, bucket: str = "DAY") -> DataFrame:
     """Distinct (meter, timestamp) points, hash-partitioned by (meter, time bucket).
 
     Copies of a point collapse in a partial aggregate before any shuffle, so a
@@ -86,7 +87,7 @@ def _meter_points(readings: DataFrame, with_flag: bool, bucket: str = "HOUR") ->
     )
     keys = ["meter_id", "_bucket", "timestamp"]
     if with_flag:
-        pts = pts.groupBy(*keys).agg(F.max(is_true("outage_flag")).alias("_flag"))
+        pts = pts.groupBy(*keys).agg(F.max(is_true("outage_flag")).alias("_flag"), F.min("region").alias("_region"))
     else:
         pts = pts.select(*keys).distinct()
     return pts.repartition("meter_id", "_bucket")
@@ -124,7 +125,7 @@ def reading_gaps(readings: DataFrame, min_hours: float = 2.0) -> DataFrame:
     return pairs.where(F.col("gap_hours") > F.lit(float(min_hours)))
 
 
-def outage_episodes(readings: DataFrame) -> DataFrame:
+def _outage_runs(readings: DataFrame) -> DataFrame:
     """Maximal runs of outage-flagged points, consecutive in each meter's timestamp order.
 
     A point is a distinct timestamp of a meter, flagged when any of its rows is.
@@ -144,7 +145,7 @@ def outage_episodes(readings: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("meter_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select("meter_id", "_bucket", F.max("_off").over(earlier).alias("_prev_off"))
     keyed = flagged.join(summary, ["meter_id", "_bucket"]).select(
-        "meter_id", "timestamp", F.coalesce(F.col("_key"), F.col("_prev_off")).alias("_key")
+        "meter_id", "timestamp", "_region", F.coalesce(F.col("_key"), F.col("_prev_off")).alias("_key")
     )
     return (
         keyed.groupBy("meter_id", "_key")
@@ -152,11 +153,37 @@ def outage_episodes(readings: DataFrame) -> DataFrame:
             F.min("timestamp").alias("episode_start"),
             F.max("timestamp").alias("episode_end"),
             agg_count().alias("points"),
+            F.min_by("_region", "timestamp").alias("region"),
         )
         .drop("_key")
     )
 
 
+def outage_episodes(readings: DataFrame) -> DataFrame:
+    """Runs of consecutive outage-flagged points of each meter: first and last timestamp, and points."""
+    return _outage_runs(readings).drop("region")
+
+
+def outage_duration_stats(readings: DataFrame) -> DataFrame:
+    """Number and length of outage episodes per region and month of their start.
+
+    An episode's region is the smallest one that the meter's rows give at its
+    first timestamp; an episode of one point lasts 0 hours.
+    """
+    hours = _hours_between(F.col("episode_start"), F.col("episode_end"))
+    return (
+        _outage_runs(readings)
+        .groupBy("region", reading_month("episode_start").alias("month"))
+        .agg(
+            agg_count().alias("episodes"),
+            F.sum("points").alias("total_points"),
+            F.sum(hours).alias("total_hours"),
+            F.avg(hours).alias("avg_hours"),
+            F.max(hours).alias("max_hours"),
+        )
+    )
+
+
 def _row_struct(cols: list[str]):
     return F.struct(*[F.col(c) for c in cols])
 
@@ -219,14 +246,15 @@ def duplicate_report(readings: DataFrame) -> DataFrame:
 def zscore_anomalies(silver: DataFrame, by: str, z: float = 3.0) -> DataFrame:
     """Readings more than ``z`` sample deviations from their group's mean consumption.
 
-    The group baseline is an aggregate joined back on the key; the join is left
-    to adaptive execution, which broadcasts the baseline when its measured size
-    is small and splits a hot key's partition otherwise.  Groups with a null or
-    zero deviation give no rows.
+    The group baselines are written first and joined from the table: Spark
+    knows its size, so it broadcasts small baselines without moving the readings
+    and can split a hot key's partition otherwise, which it does not do for a
+    join right above an aggregate.  Groups with a null or zero deviation give
+    no rows.
     """
     base = silver.where(F.col(by).isNotNull())
     stats = base.groupBy(by).agg(agg_mean(KWH).alias("group_mean"), agg_stddev(KWH).alias("group_std"))
-    stats = stats.where(F.col("group_std").isNotNull() & (F.col("group_std") > 0))
+    stats = written_back(stats.where(F.col("group_std").isNotNull() & (F.col("group_std") > 0)), f"{by}-baselines")
     joined = base.select("timestamp", "meter_id", "region", KWH).join(stats, by)
     dev = F.col(KWH) - F.col("group_mean")
     return joined.where(F.abs(dev) > F.lit(float(z)) * F.col("group_std")).select(

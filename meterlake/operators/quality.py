@@ -59,6 +59,23 @@ def region_spelling_audit(readings: DataFrame) -> DataFrame:
     )
 
 
+def meter_region_mismatch(readings: DataFrame) -> DataFrame:
+    """Meters whose rows name more than one region, after normalising spellings, with the rows of each.
+
+    Rows are counted per meter and exact spelling first, so the normalisation
+    runs once per pair and a hot meter is a few rows.
+    """
+    keyed = readings.where(F.col("meter_id").isNotNull() & F.col("region").isNotNull())
+    pairs = keyed.groupBy("meter_id", "region").agg(agg_count().alias("readings"))
+    forms = (
+        pairs.withColumn("normalized", _normalize_region_text("region"))
+        .groupBy("meter_id", "normalized")
+        .agg(F.sum("readings").alias("readings"))
+    )
+    seen = F.count(F.lit(1)).over(Window.partitionBy("meter_id"))
+    return forms.withColumn("_forms", seen).where(F.col("_forms") > 1).drop("_forms")
+
+
 def voltage_quality_report(clean: DataFrame, low_power_factor: float = 0.85) -> DataFrame:
     """Supply quality per region and month from raw values, before any clamping.
 

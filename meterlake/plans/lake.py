@@ -11,7 +11,7 @@ import posixpath
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -32,6 +32,13 @@ def fresh_run_dir(spark: SparkSession, purpose: str) -> str:
     return posixpath.join(shared_dir(spark), "meterlake", f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def written_back(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a fresh run folder and read back, so that later joins are planned from its real size."""
+    path = fresh_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Lake:
     """Layer locations under ``root`` and catalog namespaces named ``{prefix}_{layer}``."""

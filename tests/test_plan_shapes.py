@@ -92,6 +92,35 @@ def test_hot_meter_points_spread_over_many_partitions(spark, sf001):
     assert total > 1 and used == total
 
 
+def test_region_baselines_join_without_moving_readings(spark, sf001):
+    plan = plan_text(jobs.consumption_anomalies(spark, sf001))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_hot_meter_is_split_in_the_baseline_join(spark, sf001):
+    from meterlake.operators import meters
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        # Spark splits a partition by the tasks that wrote it, so the readings come from several.
+        df = meters.meter_consumption_anomalies(jobs.silver_analysis(spark, sf001).repartition(8))
+        df.collect()
+        plan = formatted(df)
+    finally:
+        for k, v in previous.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert "skew=true" in plan
+
+
 @pytest.mark.parametrize("name", ["consumption_anomalies", "meter_consumption_anomalies", "outage_episodes"])
 def test_same_rows_without_broadcast_joins(spark, sf001, name):
     from tests.support import assert_same_rows
