@@ -2,10 +2,12 @@
 
     python -m meterlake list
     python -m meterlake run regional_performance --data /data/landed [--out /lake/reports/perf]
+    python -m meterlake run silver_clean --data /data/landed --lake /lake --prefix electricity
     python -m meterlake refresh --uploads /landing/csv --lake /lake --prefix electricity
 
 ``run`` shows the first rows of the result, or writes it as Parquet with
-``--out``; ``refresh`` parses CSV upload files into bronze, silver, gold and the
+``--out``; jobs that publish a layer replace its tables in the lake given with
+``--lake``.  ``refresh`` parses CSV upload files into bronze, silver, gold and the
 analytics views under ``--lake`` and prints the layer counts and the regional
 performance view.
 """
@@ -41,6 +43,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--data", required=True, help="folder holding the landed Parquet tables")
     run.add_argument("--out", help="write the result here as Parquet instead of showing it")
     run.add_argument("--rows", type=int, default=20)
+    run.add_argument("--lake", help="lake root whose tables a publishing job replaces")
+    run.add_argument("--prefix", default="electricity", help="catalog namespace prefix in that lake")
     refresh = sub.add_parser("refresh", help="full refresh from CSV upload files")
     refresh.add_argument("--uploads", required=True, help="folder of CSV upload files")
     refresh.add_argument("--lake", required=True, help="lake root for the layer tables")
@@ -50,9 +54,14 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "list":
         print("\n".join(job_names()))
         return 0
+    options = {}
+    if args.command == "run" and args.lake:
+        if "lake" not in inspect.signature(getattr(jobs, args.job)).parameters:
+            parser.error(f"{args.job} does not publish to a lake")
+        options["lake"] = Lake(args.lake, args.prefix)
     spark = SparkSession.builder.appName(f"meterlake-{args.command}").getOrCreate()
     if args.command == "run":
-        df = getattr(jobs, args.job)(spark, args.data)
+        df = getattr(jobs, args.job)(spark, args.data, **options)
         if args.out:
             sinks.parquet_sink(df, args.out)
         else:

@@ -332,19 +332,20 @@ def table_or_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Publishing jobs --------------------------------------------------------------------
-# Each writes under a fresh run folder of the shared checkpoint directory and
-# registers its tables in namespaces unique to the run.
+# Given a lake, the layer jobs replace its tables.  Without one they write under a
+# fresh run folder of the shared checkpoint directory and register the tables in
+# namespaces unique to the run.
 
 
-def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_ingest(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """CSV upload files parsed with the fixed schema and published as the bronze table."""
-    lake = Lake.fresh(spark, "bronze")
+    lake = lake or Lake.fresh(spark, "bronze")
     return medallion.publish_bronze(spark, tables.read_uploads(spark, data_dir), lake)
 
 
-def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_clean(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Clean readings published as silver, partitioned by year and month."""
-    lake = Lake.fresh(spark, "silver")
+    lake = lake or Lake.fresh(spark, "silver")
     return medallion.publish_silver(spark, _readings(spark, data_dir), lake)
 
 
@@ -365,22 +366,22 @@ def basic_medallion(spark: SparkSession, data_dir: str) -> DataFrame:
     return medallion.basic_medallion(spark, _readings(spark, data_dir), fresh_run_dir(spark, "basic"))
 
 
-def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_publish(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The three gold tables published from silver, with their row counts."""
-    lake = Lake.fresh(spark, "gold")
+    lake = lake or Lake.fresh(spark, "gold")
     return medallion.gold_counts(medallion.publish_gold(spark, _silver(spark, data_dir), lake))
 
 
-def views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def views_publish(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The three analytics views over freshly published gold tables, with their row counts."""
-    lake = Lake.fresh(spark, "views")
+    lake = lake or Lake.fresh(spark, "views")
     medallion.publish_gold(spark, _silver(spark, data_dir), lake)
     return medallion.view_counts(medallion.publish_views(spark, lake))
 
 
-def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_refresh(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Raw CSV uploads to bronze, silver, gold and views; each layer's row count."""
-    lake = Lake.fresh(spark, "refresh")
+    lake = lake or Lake.fresh(spark, "refresh")
     return medallion.full_refresh(spark, tables.read_uploads(spark, data_dir), lake)
 
 

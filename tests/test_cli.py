@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from meterlake.__main__ import job_names, main
 from meterlake.schema import CSV_HEADER
 
@@ -30,3 +32,14 @@ def test_refresh_from_csv_files(spark, scratch):
     assert spark.table("cli_test_bronze.raw_data").count() == 2
     assert spark.table("cli_test_silver.cleaned_data").count() == 1
     assert spark.table("cli_test_gold.regional_performance").count() == 1
+
+
+def test_publishing_again_replaces_the_lake_table(spark, sf0001, scratch):
+    lake = os.path.join(scratch, "lake")
+    command = ["run", "silver_clean", "--data", sf0001, "--lake", lake, "--prefix", "cli_again"]
+    assert main(command) == 0
+    first = spark.table("cli_again_silver.cleaned_data").count()
+    assert main(command) == 0
+    assert spark.table("cli_again_silver.cleaned_data").count() == first > 0
+    with pytest.raises(SystemExit):
+        main(["run", "peak_hours", "--data", sf0001, "--lake", lake])
