@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import math
 import random
 import re
 
@@ -171,10 +172,28 @@ def test_pseudo_likelihood(spark):
     assert found[0].n_tokens == 6 and found[0].log_likelihood < 0 and found[61].n_tokens == 0
     assert found[61].log_likelihood == 0 and found[62].mean_log_likelihood is None
     assert found[0].mean_log_likelihood > found[60].mean_log_likelihood
-    tokens = pseudo_likelihood.corpus_tokens(docs)
+    tokens = pseudo_likelihood.corpus_tokens(pseudo_likelihood.word_counts(docs))
     assert np.bincount(tokens.classes, np.exp(tokens.log_shares))[np.unique(tokens.classes)] == pytest.approx(1)
 
 
+def test_every_word_has_a_probability_of_its_own(spark):
+    texts = [f"w{i}" for i in range(60) for _ in range(1 + i % 7)]  # alone, so all have the same context
+    found = pseudo_likelihood.pseudo_likelihood(documents(spark, texts), vocabulary=5).collect()
+    by_word = {texts[r.doc_id]: r.log_likelihood for r in found}
+    assert sum(math.exp(p) for p in by_word.values()) == pytest.approx(1, abs=0.02)
+
+
+def test_words_of_one_class_depend_on_the_context(spark):
+    pairs = [f"a{i} b{i}" for i in range(200)]
+    docs = documents(spark, pairs * 40).repartition(1)
+    tokens = pseudo_likelihood.corpus_tokens(pseudo_likelihood.word_counts(docs))
+    network = pseudo_likelihood.fit_network(docs, tokens)
+    kind = [int(tokens.classes[tokens.encode(w)[1]]) for w in pseudo_likelihood.word_hashes([p.encode() for p in pairs])]
+    swaps = [(i, j) for i in range(200) for j in range(200) if i != j and kind[i] == kind[j]]
+    score = lambda texts: pseudo_likelihood.score(network, [t.encode() for t in texts], tokens)[1].mean()
+    assert score([f"a{i} b{i}" for i, _ in swaps]) > score([f"a{i} b{j}" for i, j in swaps]) + 0.01
+
+
 def test_main_text():
     page = (  # made-up page
         "<html><head><title>T</title></head><body class='has-sidebar'><div class=cookie-notice>We use cookies</div><nav><a href=/>Home</a></nav>"
