@@ -8,13 +8,13 @@ so that a host answers for what it links to.  A host with more than
 ``block_share`` distrust in its total is blocked.
 
 Both flows are the sum of a seed vector pushed step by step over the host edges,
-damped at each step; the steps end once the mass still moving is below a
-tolerance.  The damping alone bounds their number.
+damped at each step.  The steps end once no host's verdict can still change and
+each host's trust and distrust are known within a tolerance of their own, however
+little of all mass they are.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from meterlake.llm.store import stored
 
 DAMPING = 0.85
-#: Share of the seeds' mass that may still be moving when the flow stops.
+#: Share of a host's own trust, and of its distrust, that may still be missing when the flow stops.
 TOLERANCE = 0.01
+#: Trust and distrust that agree up to this share are in balance.
+ROUNDING = 1e-12
 SEED_SHARE = 0.5
 BLOCK_SHARE = 0.5
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -69,7 +71,35 @@ def host_edges(pages: DataFrame) -> DataFrame:
     )
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
+def _blocked(trust: Column, distrust: Column, block_share: float) -> Column:
+    return distrust > block_share * (trust + distrust)
+
+
+def _settled(sums: DataFrame, tolerance: float, block_share: float) -> bool:
+    """Whether the flow can stop: ``sums`` has the mass of the first steps (before) and of as many more (added).
+
+    If the second half adds at most a share r < 1 to every host, each further
+    stretch of that length adds at most r times what the one before it added.
+    """
+    share = F.when(F.col("added") == 0, 0.0).when(F.col("before") == 0, float("inf")).otherwise(F.col("added") / F.col("before"))
+    shares = {r["kind"]: r["share"] for r in sums.groupBy("kind").agg(F.max(share).alias("share")).collect()}
+    if any(r >= 1 for r in shares.values()):
+        return False
+    side = lambda kind, mass: F.sum(F.when(F.col("kind") == kind, mass).otherwise(0.0))
+    known = F.col("before") + F.col("added")
+    rest = lambda kind: side(kind, F.col("added")) * (shares.get(kind, 0.0) / (1 - shares.get(kind, 0.0)))
+    hosts = sums.groupBy("host").agg(
+        side("trust", known).alias("trust"), rest("trust").alias("more_trust"), side("distrust", known).alias("distrust"), rest("distrust").alias("more_distrust")
+    )
+    off = lambda by: (F.col("more_trust") > by * F.col("trust")) | (F.col("more_distrust") > by * F.col("distrust"))
+    least = _blocked(F.col("trust") + F.col("more_trust"), F.col("distrust"), block_share)
+    most = _blocked(F.col("trust"), F.col("distrust") + F.col("more_distrust"), block_share)
+    return hosts.filter(off(tolerance) | ((least != most) & off(ROUNDING))).isEmpty()
+
+
+def propagate(
+    edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE, block_share: float = BLOCK_SHARE
+) -> DataFrame:
     """Trust and distrust of every reached host: host, trust, distrust.
 
     ``edges`` has source, target and n_pages; ``seeds`` has host, trust and distrust.
@@ -92,25 +122,29 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, tole
         seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "mass")).filter("mass > 0"),
         "seed-mass",
     )
-    mass = lambda df: df.agg(F.coalesce(F.sum("mass"), F.lit(0.0))).first()[0]
-    layers, start = [moving], mass(moving)
-    for _ in range(math.ceil(math.log(tolerance) / math.log(damping))):
+    known, steps_known, layers = moving, 1, []
+    while True:
         moving = stored(
             moving.join(steps, ["kind", "host"])
             .groupBy("kind", F.col("to").alias("host"))
-            .agg((F.sum(F.col("mass") * F.col("part")) * damping).alias("mass")),
+            .agg((F.sum(F.col("mass") * F.col("part")) * damping).alias("mass"))
+            .filter("mass > 0"),
             "moving-mass",
         )
-        left = mass(moving)
-        if left:
-            layers.append(moving)
-        if left <= tolerance * start:
+        layers.append(moving)
+        over = moving.isEmpty()
+        if not over and len(layers) < steps_known:
+            continue
+        sums = known.select("kind", "host", F.col("mass").alias("before"), F.lit(0.0).alias("added"))
+        for layer in layers:
+            sums = sums.unionByName(layer.select("kind", "host", F.lit(0.0).alias("before"), F.col("mass").alias("added")))
+        sums = stored(sums.groupBy("kind", "host").agg(F.sum("before").alias("before"), F.sum("added").alias("added")), "flow-sums")
+        known = sums.select("kind", "host", (F.col("before") + F.col("added")).alias("mass"))
+        if over or _settled(sums, tolerance, block_share):
             break
-    total = layers[0]
-    for layer in layers[1:]:
-        total = total.unionByName(layer.select(total.columns))
+        steps_known, layers = steps_known + len(layers), []
     side = lambda kind: ((1 - damping) * F.sum(F.when(F.col("kind") == kind, F.col("mass")).otherwise(0.0))).alias(kind)
-    return total.groupBy("host").agg(side("trust"), side("distrust"))
+    return known.groupBy("host").agg(side("trust"), side("distrust"))
 
 
 def judge_urls(
@@ -138,7 +172,7 @@ def judge_urls(
             F.when(F.col("blocked") > seed_share, F.col("blocked")).otherwise(0.0).alias("distrust"),
         )
     )
-    hosts = stored(propagate(stored(host_edges(pages), "host-edges"), seeds), "host-trust")
+    hosts = stored(propagate(stored(host_edges(pages), "host-edges"), seeds, block_share=block_share), "host-trust")
     trust, distrust = F.coalesce("trust", F.lit(0.0)), F.coalesce("distrust", F.lit(0.0))
     return judged.join(hosts, "host", "left").select(
         "page_id",
@@ -147,7 +181,7 @@ def judge_urls(
         F.col("fit.rule").alias("rule"),
         F.coalesce(
             F.col("fit.verdict"),
-            F.when(distrust > block_share * (trust + distrust), F.lit("block")).otherwise(F.lit("allow")),
+            F.when(_blocked(trust, distrust, block_share), F.lit("block")).otherwise(F.lit("allow")),
         ).alias("verdict"),
         trust.alias("trust"),
         distrust.alias("distrust"),

@@ -256,6 +256,20 @@ def test_url_rules_and_link_trust(spark):
     assert found[2].trust > 0 and found[3].distrust > 0
 
 
+def test_distrust_reaches_far_hosts_however_many_are_trusted(spark):
+    link = lambda host: f'<a href="https://{host}/">x</a>'
+    chain = ["bad.net", "a.net", "b.net", "c.net"]  # made-up hosts, each linking to the one before; the last two to each other
+    rows = [(i, f"http://{h}/", link(chain[i - 1]) if i else "", "h", "p") for i, h in enumerate(chain)]
+    rows[2] = (2, "http://b.net/", link("a.net") + link("c.net"), "h", "p")
+    rows += [(10 + i, f"http://t{i}.org/", "", "h", "p") for i in range(300)]
+    found = by_id(url_trust.judge_urls(spark.createDataFrame(rows, PAGES), [("allow", "org/"), ("block", "bad.net/")]), "page_id")
+    assert [found[i].verdict for i in range(4)] == ["block"] * 4 and found[10].verdict == "allow"
+    # Distrust flows against the links: b gets that of a and c, c gets that of b.
+    a = 0.15 * 0.85
+    b = 0.85 * (a + found[3].distrust)
+    assert found[2].distrust == pytest.approx(b, rel=0.02) and found[3].distrust == pytest.approx(0.85 * b, rel=0.02)
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["x"]).limit(0)
     pages = spark.createDataFrame([], PAGES)
