@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.llm.store import stored
+from meterlake.llm.store import ROW, keyed, stored, without_rows
 
 WINDOW_WORDS = 10
 ANCHORS = 2
@@ -161,6 +161,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """``docs`` without the documents that hold a full benchmark window, all columns unchanged."""
-    found = stored(find_contamination(docs, benchmark, window).filter("contaminated").select("doc_id"), "contaminated")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows that hold a full benchmark window, all columns unchanged; ids may be null or repeated."""
+    rows = keyed(docs)
+    found = find_contamination(rows.select(F.col(ROW).alias("doc_id"), "text"), benchmark, window)
+    return without_rows(rows, stored(found.filter("contaminated").select(F.col("doc_id").alias(ROW)), "contaminated"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.llm.store import stored
+from meterlake.llm.store import ROW, keyed, stored, without_rows
 
 HEAVY_SHARE = 0.001
 
@@ -82,6 +82,9 @@ def exact_duplicates(docs: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataF
 
 
 def drop_exact_duplicates(docs: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataFrame:
-    """``docs`` with one document of each group of equal texts, all columns unchanged."""
-    dropped = stored(exact_duplicates(docs, heavy_share).filter(~F.col("kept")).select("doc_id"), "copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each group of equal texts, all columns unchanged; ids may be null or repeated."""
+    rows = keyed(docs)
+    # Ordered like the ids, a null id last, and different for every row.
+    name = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW).alias("doc_id")
+    groups = exact_duplicates(rows.select(name, "text"), heavy_share)
+    return without_rows(rows, stored(groups.filter(~F.col("kept")).select(f"doc_id.{ROW}"), "copies"))

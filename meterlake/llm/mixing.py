@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.llm.store import stored
+from meterlake.llm.store import ROW, keyed, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
@@ -64,12 +64,20 @@ def mix_sources(
     source of its own.  Documents with equal keys are ordered by id and size; the
     same documents and seed always give the same mix.
     """
+    return _mix(docs, weights, max_epochs, seed)
+
+
+def _mix(docs: DataFrame, weights: tuple[float, ...], max_epochs: int, seed: int, *carried: str) -> DataFrame:
+    """``mix_sources`` with the ``carried`` columns of each row."""
+    # Without an id the text decides, so that such documents spread over the buckets too.
+    named = F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit(seed), "text")).otherwise(F.xxhash64(F.lit(seed), "doc_id"))
     sizes = stored(
         docs.select(
             "doc_id",
             "source",
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-            F.xxhash64(F.lit(seed), "doc_id").bitwiseAND(F.lit(2**63 - 1)).alias("key"),
+            named.bitwiseAND(F.lit(2**63 - 1)).alias("key"),
+            *carried,
         ),
         "document-sizes",
     )
@@ -103,7 +111,7 @@ def mix_sources(
             F.col("epochs") * F.col("size")
             + F.greatest(F.lit(0), F.least("size", F.col("rest") - F.col("bucket_start") - F.col("earlier"))),
         )
-        .select("doc_id", "source", "size", "source_size", "target", "taken")
+        .select("doc_id", "source", "size", "source_size", "target", "taken", *carried)
     )
 
 
@@ -113,10 +121,12 @@ def mixed_documents(
     """The mixed corpus: each taken document once per epoch, with the columns of ``docs`` and ``epoch`` (from 1).
 
     The document at a source's cut comes whole.  Documents without words are left out.
+    Ids may be null or repeated: each row counts for itself.
     """
-    taken = mix_sources(docs, weights, max_epochs, seed).filter("taken > 0")
-    copies = stored(taken.select("doc_id", F.ceil(F.col("taken") / F.col("size")).cast("int").alias("epochs")), "mix")
+    rows = keyed(docs)
+    taken = _mix(rows, weights, max_epochs, seed, ROW).filter("taken > 0")
+    copies = stored(taken.select(ROW, F.ceil(F.col("taken") / F.col("size")).cast("int").alias("epochs")), "mix")
     kept = [c for c in docs.columns if c != "epoch"]
-    return docs.select(kept).join(copies.withColumnRenamed("epochs", "_epochs"), "doc_id").select(
+    return rows.select(ROW, *kept).join(copies.withColumnRenamed("epochs", "_epochs"), ROW).select(
         *kept, F.explode(F.sequence(F.lit(1), "_epochs")).alias("epoch")
     )

@@ -155,9 +155,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_TRA
 
 
 def keep_quality(docs: DataFrame, model: tuple[np.ndarray, float], accept: float = ACCEPT_SCORE) -> DataFrame:
-    """``docs`` without the documents that score below ``accept``, all columns unchanged."""
-    rejected = stored(score_quality(docs, model, accept).filter("predicted = 0").select("doc_id"), "rejected")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows that score below ``accept``, all columns unchanged.  Each row is judged by its own text."""
+    weights, bias = model
+
+    @F.pandas_udf("double")
+    def text_score(texts: pd.Series) -> pd.Series:
+        return pd.Series(score(list(texts), weights, bias))
+
+    return docs.filter(text_score(F.coalesce("text", F.lit("")).cast("binary")) >= accept)
 
 
 def score_quality(docs: DataFrame, model: tuple[np.ndarray, float], accept: float = ACCEPT_SCORE) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from meterlake.llm.components import connected_components
 from meterlake.llm.shingles import mix, shingle_sets
-from meterlake.llm.store import stored
+from meterlake.llm.store import ROW, keyed, stored, without_rows
 
 #: Shingles are counted in this many slots to tell rare from frequent ones; it only steers the order.
 SLOTS = 1 << 21
@@ -211,6 +211,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with the smallest id of each component, all columns unchanged; rows without an id stay."""
-    dropped = stored(near_duplicates(docs, words, percent).filter("doc_id != component_id").select("doc_id"), "near-copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each component, all columns unchanged: the smallest id, a null id last.
+
+    Ids may be null or repeated.
+    """
+    rows = keyed(docs)
+    found = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), words, percent)
+    components = stored(found.select(F.col("doc_id").alias(ROW), "component_id"), "row-components")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)).alias("first")
+    kept = components.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first).select(f"first.{ROW}")
+    return without_rows(rows, stored(components.select(ROW).join(kept, ROW, "left_anti"), "near-copies"))

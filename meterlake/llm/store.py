@@ -7,12 +7,27 @@ recomputation, and Spark plans later joins from the table's real size.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterlake.plans.lake import fresh_run_dir
 
 
+#: Names a row where ids may be null or repeated.
+ROW = "_row"
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet to a new folder under ``spark.checkpoint.dir`` and read it back."""
     path = fresh_run_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row in ``ROW``; written, so that every later read finds the same numbers."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-rows")
+
+
+def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The ``keyed`` documents whose row is not in ``dropped``, without their key."""
+    return docs.join(dropped, ROW, "left_anti").drop(ROW)

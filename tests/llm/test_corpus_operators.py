@@ -290,6 +290,24 @@ def test_empty_tables(spark):
     assert contamination.find_contamination(full, benchmark).filter(~F.col("contaminated")).count() == 1
 
 
+def test_filters_and_mix_judge_each_row_where_ids_are_null_or_repeated(spark):
+    import numpy as np
+
+    rows = lambda *pairs: spark.createDataFrame([(i, t, "web") for i, t in pairs], "doc_id long, text string, source string")
+    left = lambda df: sorted(((r.doc_id, r.text) for r in df.collect()), key=str)
+    good, bad = "river stone tree light", "buy!! win$$ click##"
+    both = [(1, good), (1, bad), (None, good), (None, bad)]
+    model = quality.train([good.encode(), bad.encode()] * 60, np.array([1, 0] * 60))
+    assert left(quality.keep_quality(rows(*both), model)) == [(1, good), (None, good)]
+    benchmark = spark.createDataFrame([("a", bad)], "item_id string, text string")
+    assert left(contamination.drop_contaminated(rows(*both), benchmark)) == [(1, good), (None, good)]
+    copies = rows((None, good), (2, good), (1, good), (1, good), (1, bad), (None, "x"), (None, "x"))
+    for drop in (exact_dedup.drop_exact_duplicates, set_join.drop_near_duplicates):
+        assert left(drop(copies)) == [(1, bad), (1, good), (None, "x")]
+    mixed = [(None, good), (None, bad), (1, good), (1, good), (1, bad)]
+    assert left(mixing.mixed_documents(rows(*mixed))) == sorted(mixed, key=str)
+
+
 def test_filters_keep_columns(spark, texts):
     docs = documents(spark, texts)
     benchmark = spark.createDataFrame([("a", texts[3])], "item_id string, text string")
