@@ -37,7 +37,10 @@ REROLE, DELETE, INSERT, KEEP_TRUNCATED = 3, 4, 3, 3
 BEGINNING = -1
 SETTLE_TURNS = 512
 
+#: Price and edits by stack node.
 Best = dict[int, tuple[int, str]]
+#: Readings that are still open: stack node, price above the cheapest, rank of the edits in ASCII order.
+Readings = tuple[tuple[int, int, int], ...]
 
 
 class RoleStacks:
@@ -131,6 +134,22 @@ class RoleStacks:
                     offer(after, cost + REROLE, edits + "R")
         return [(after, cost, edits) for after, (cost, edits) in best.items()]
 
+    @cache
+    def step(self, readings: Readings, initial: str, fault: str) -> tuple[Readings, int, list[tuple[int, str]]]:
+        """All readings after one more turn, the price they share, and the edits of each rank: an old rank and new initials.
+
+        Few combinations of stacks, price differences and ranks ever occur, so long conversations mostly look them up.
+        """
+        best: dict[int, tuple[int, int, str]] = {}
+        for node, cost, rank in readings:
+            for after, price, edit in self.moves(node, initial, fault):
+                offer = (cost + price, rank, edit)
+                if after not in best or offer < best[after]:
+                    best[after] = offer
+        least = min(cost for cost, _, _ in best.values())
+        edits = sorted({(rank, edit) for _, rank, edit in best.values()})
+        return tuple((after, cost - least, edits.index((rank, edit))) for after, (cost, rank, edit) in best.items()), least, edits
+
 
 class Turns(NamedTuple):
     """The distinct turns of a conversation, or of a piece of one, in order."""
@@ -148,22 +167,18 @@ def follow(stacks: RoleStacks, enter: int, turns: Turns) -> Best:
     Edits that end on the same turn are never one the beginning of the other, so the
     order of two readings never changes later and the worse one can go at once.
     """
-    best: Best = {node: (0, "") for node in (stacks.beginning if enter == BEGINNING else [enter])}
-    settled = []
+    readings: Readings = tuple((node, 0, 0) for node in (stacks.beginning if enter == BEGINNING else [enter]))
+    total, audits, settled = 0, [""], []
     for i, (initial, fault, copies) in enumerate(zip(turns.initial, turns.fault, turns.copies, strict=True)):
-        after: Best = {}
-        for node, (cost, edits) in best.items():
-            for top, price, edit in stacks.moves(node, initial, fault):
-                if top not in after or (cost + price, edits + edit) < after[top]:
-                    after[top] = (cost + price, edits + edit)
-        if copies > 1:
-            after = {top: (cost + DELETE * (copies - 1), edits + "D" * (copies - 1)) for top, (cost, edits) in after.items()}
-        best = after
+        readings, price, edits = stacks.step(readings, initial, fault)
+        deleted = "D" * (copies - 1)
+        total += price + DELETE * (copies - 1)
+        audits = [audits[rank] + edit + deleted for rank, edit in edits]
         if i % SETTLE_TURNS == SETTLE_TURNS - 1:
-            common = os.path.commonprefix([edits for _, edits in best.values()])
+            common = os.path.commonprefix(audits)
             settled.append(common)
-            best = {top: (cost, edits[len(common) :]) for top, (cost, edits) in best.items()}
-    return {top: (cost, "".join(settled) + edits) for top, (cost, edits) in best.items()}
+            audits = [audit[len(common) :] for audit in audits]
+    return {node: (total + cost, "".join(settled) + audits[rank]) for node, cost, rank in readings}
 
 
 PIECE = pa.schema(
