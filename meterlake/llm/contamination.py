@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.llm.store import ROW, keyed, stored, without_rows
+from meterlake.llm.store import distilled, keyed, stored, without_rows
 
 WINDOW_WORDS = 10
 ANCHORS = 2
@@ -160,8 +160,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """``docs`` without the rows that hold a full benchmark window, all columns unchanged; ids may be null or repeated."""
-    rows = keyed(docs)
-    found = find_contamination(rows.select(F.col(ROW).alias("doc_id"), "text"), benchmark, window)
-    return without_rows(rows, stored(found.filter("contaminated").select(F.col("doc_id").alias(ROW)), "contaminated"))
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str | None = None, window: int = WINDOW_WORDS) -> DataFrame:
+    """``docs`` without the rows that hold a full benchmark window, all columns unchanged but for ``key``.
+
+    ``key`` names a column that numbers the rows and goes; without one, the table is
+    copied with a key.  Ids may be null or repeated.
+    """
+    rows, key = (docs, key) if key else keyed(docs)
+
+    def hit() -> DataFrame:
+        found = find_contamination(rows.select(F.col(key).alias("doc_id"), "text"), benchmark, window)
+        return found.filter("contaminated").select(F.col("doc_id").alias(key))
+
+    return without_rows(rows, distilled(hit, "contaminated"), key)

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.llm.store import ROW, keyed, stored, without_rows
+from meterlake.llm.store import distilled, keyed, stored, without_rows
 
 HEAVY_SHARE = 0.001
 
@@ -81,10 +81,17 @@ def exact_duplicates(docs: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataF
     return heavy.select(columns).unionByName(rest.select(columns))
 
 
-def drop_exact_duplicates(docs: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataFrame:
-    """``docs`` with one row of each group of equal texts, all columns unchanged; ids may be null or repeated."""
-    rows = keyed(docs)
+def drop_exact_duplicates(docs: DataFrame, key: str | None = None, heavy_share: float = HEAVY_SHARE) -> DataFrame:
+    """``docs`` with one row of each group of equal texts, all columns unchanged but for ``key``.
+
+    ``key`` names a column that numbers the rows and goes; without one, the table is
+    copied with a key.  Ids may be null or repeated.
+    """
+    rows, key = (docs, key) if key else keyed(docs)
     # Ordered like the ids, a null id last, and different for every row.
-    name = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW).alias("doc_id")
-    groups = exact_duplicates(rows.select(name, "text"), heavy_share)
-    return without_rows(rows, stored(groups.filter(~F.col("kept")).select(f"doc_id.{ROW}"), "copies"))
+    name = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(key).alias("row")).alias("doc_id")
+
+    def copies() -> DataFrame:
+        return exact_duplicates(rows.select(name, "text"), heavy_share).filter(~F.col("kept")).select(F.col("doc_id.row").alias(key))
+
+    return without_rows(rows, distilled(copies, "copies"), key)

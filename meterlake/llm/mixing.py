@@ -12,10 +12,10 @@ task nor the table of bucket totals grows with the largest source alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.llm.store import ROW, keyed, stored
+from meterlake.llm.store import distilled, keyed, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
@@ -64,23 +64,24 @@ def mix_sources(
     source of its own.  Documents with equal keys are ordered by id and size; the
     same documents and seed always give the same mix.
     """
-    return _mix(docs, weights, max_epochs, seed)
+    return _mix(docs.select("doc_id", "source", "text", F.lit(0).alias("row")), weights, max_epochs, seed).select(
+        "doc_id", "source", "size", "source_size", "target", "taken"
+    )
+
+
+def _size() -> Column:
+    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def _mix(docs: DataFrame, weights: tuple[float, ...], max_epochs: int, seed: int, *carried: str) -> DataFrame:
-    """``mix_sources`` with the ``carried`` columns of each row."""
-    # Without an id the text decides, so that such documents spread over the buckets too.
+def _random_key(seed: int) -> Column:
+    """A number from the id; without an id the text decides, so that such documents spread over the buckets too."""
     named = F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit(seed), "text")).otherwise(F.xxhash64(F.lit(seed), "doc_id"))
-    sizes = stored(
-        docs.select(
-            "doc_id",
-            "source",
-            F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-            named.bitwiseAND(F.lit(2**63 - 1)).alias("key"),
-            *carried,
-        ),
-        "document-sizes",
-    )
+    return named.bitwiseAND(F.lit(2**63 - 1))
+
+
+def _mix(docs: DataFrame, weights: tuple[float, ...], max_epochs: int, seed: int) -> DataFrame:
+    """``mix_sources`` with each document's place (key, doc_id, size, row) and its source's full epochs; ``row`` orders repeated rows."""
+    sizes = stored(docs.select("doc_id", "source", _size().alias("size"), _random_key(seed).alias("key"), "row"), "document-sizes")
     targets = stored(source_targets(sizes, weights, max_epochs), "source-targets")
     budget = F.round("target").cast("long")
     keyed = (
@@ -101,7 +102,7 @@ def _mix(docs: DataFrame, weights: tuple[float, ...], max_epochs: int, seed: int
         ),
         "bucket-starts",
     )
-    order = Window.partitionBy("source", "bucket").orderBy("key", "doc_id", "size")
+    order = Window.partitionBy("source", "bucket").orderBy("key", "doc_id", "size", "row")
     earlier = F.coalesce(F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     return (
         keyed.withColumn("earlier", earlier)
@@ -111,22 +112,37 @@ def _mix(docs: DataFrame, weights: tuple[float, ...], max_epochs: int, seed: int
             F.col("epochs") * F.col("size")
             + F.greatest(F.lit(0), F.least("size", F.col("rest") - F.col("bucket_start") - F.col("earlier"))),
         )
-        .select("doc_id", "source", "size", "source_size", "target", "taken", *carried)
+        .select("doc_id", "source", "size", "source_size", "target", "taken", "epochs", "key", "row")
     )
 
 
 def mixed_documents(
-    docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS, seed: int = 17
+    docs: DataFrame, key: str | None = None, weights: tuple[float, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS, seed: int = 17
 ) -> DataFrame:
-    """The mixed corpus: each taken document once per epoch, with the columns of ``docs`` and ``epoch`` (from 1).
+    """The mixed corpus: each taken document once per epoch, with the columns of ``docs`` but ``key``, and ``epoch`` (from 1).
 
     The document at a source's cut comes whole.  Documents without words are left out.
-    Ids may be null or repeated: each row counts for itself.
+    ``key`` names a column that numbers the rows; without one, the table is copied with
+    a key.  Ids may be null or repeated: each row counts for itself.
+
+    Only each source's last place is passed on: whether a document comes before it is
+    decided where the document lies, so texts are not moved.
     """
-    rows = keyed(docs)
-    taken = _mix(rows, weights, max_epochs, seed, ROW).filter("taken > 0")
-    copies = stored(taken.select(ROW, F.ceil(F.col("taken") / F.col("size")).cast("int").alias("epochs")), "mix")
-    kept = [c for c in docs.columns if c != "epoch"]
-    return rows.select(ROW, *kept).join(copies.withColumnRenamed("epochs", "_epochs"), ROW).select(
-        *kept, F.explode(F.sequence(F.lit(1), "_epochs")).alias("epoch")
+    rows, key = (docs, key) if key else keyed(docs)
+
+    def last_places() -> DataFrame:
+        mix = _mix(rows.select("doc_id", "source", "text", F.col(key).alias("row")), weights, max_epochs, seed)
+        in_part = F.col("taken") > F.col("epochs") * F.col("size")
+        place = F.when(in_part, F.struct("key", "doc_id", "size", "row"))
+        return mix.groupBy(F.col("source").alias("of")).agg(F.max("epochs").cast("int").alias("epochs"), F.max(place).alias("last"))
+
+    kept = [c for c in rows.columns if c not in (key, "epoch")]
+    place = F.struct(_random_key(seed).alias("key"), "doc_id", _size().alias("size"), F.col(key).alias("row"))
+    placed = rows.select(F.struct(*kept).alias("document"), F.col("source").alias("source"), place.alias("place"))
+    times = F.col("epochs") + F.coalesce((F.col("place") <= F.col("last")).cast("int"), F.lit(0))
+    return (
+        placed.join(distilled(last_places, "source-cuts"), F.col("source").eqNullSafe(F.col("of")))
+        .select("document", F.when(F.col("place.size") > 0, times).otherwise(0).alias("times"))
+        .filter("times > 0")
+        .select("document.*", F.explode(F.sequence(F.lit(1), "times")).alias("epoch"))
     )

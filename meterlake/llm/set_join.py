@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from meterlake.llm.components import connected_components
 from meterlake.llm.shingles import mix, shingle_sets
-from meterlake.llm.store import ROW, keyed, stored, without_rows
+from meterlake.llm.store import distilled, keyed, stored, without_rows
 
 #: Shingles are counted in this many slots to tell rare from frequent ones; it only steers the order.
 SLOTS = 1 << 21
@@ -210,14 +210,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
 
 
-def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one row of each component, all columns unchanged: the smallest id, a null id last.
+def drop_near_duplicates(docs: DataFrame, key: str | None = None, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each component, all columns unchanged but for ``key``: the smallest id, a null id last.
 
-    Ids may be null or repeated.
+    ``key`` names a column that numbers the rows and goes; without one, the table is
+    copied with a key.  Ids may be null or repeated.
     """
-    rows = keyed(docs)
-    found = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), words, percent)
-    components = stored(found.select(F.col("doc_id").alias(ROW), "component_id"), "row-components")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)).alias("first")
-    kept = components.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first).select(f"first.{ROW}")
-    return without_rows(rows, stored(components.select(ROW).join(kept, ROW, "left_anti"), "near-copies"))
+    rows, key = (docs, key) if key else keyed(docs)
+
+    def copies() -> DataFrame:
+        found = near_duplicates(rows.select(F.col(key).alias("doc_id"), "text"), words, percent)
+        # Rows alone in their component stay anyway.
+        grouped = found.select(F.col("doc_id").alias("row"), "component_id").filter("component_id <> row")
+        heads = grouped.select("component_id").distinct().select(F.col("component_id").alias("row"), "component_id")
+        components = stored(grouped.union(heads), "row-components")
+        ids = components.join(rows.select(F.col(key).alias("row"), "doc_id"), "row")
+        first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")
+        kept = ids.groupBy("component_id").agg(first).select("first.row")
+        return components.select("row").join(kept, "row", "left_anti").withColumnRenamed("row", key)
+
+    return without_rows(rows, distilled(copies, "near-copies"), key)
