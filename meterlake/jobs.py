@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.functions.calendar import reading_month
-from meterlake.operators import cleaning, gold, inspections, meters, models, patterns, quality, reports, sketches
+from meterlake.operators import cleaning, conformed, gold, inspections, meters, models, patterns, quality, reports, sketches
 from meterlake.plans import analysis, incremental, medallion
 from meterlake.plans.lake import Lake, fresh_run_dir
-from meterlake.sources import csv_uploads, synthetic, tables
+from meterlake.sources import csv_uploads, sinks, synthetic, tables
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,6 +366,29 @@ def basic_medallion(spark: SparkSession, data_dir: str) -> DataFrame:
     return medallion.basic_medallion(spark, _readings(spark, data_dir), fresh_run_dir(spark, "basic"))
 
 
+def gold_base(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Addable measures per region, date and hour, with the gold tables published from them."""
+    lake = lake or Lake.fresh(spark, "gold-base")
+    medallion.publish_gold(spark, _silver(spark, data_dir), lake)
+    return spark.table(lake.table(medallion.GOLD, "base"))
+
+
+def conformed_readings(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """One trusted reading per meter and time; removed rows go to a quarantine with their reason."""
+    return medallion.publish_conformed(spark, _readings(spark, data_dir), lake or Lake.fresh(spark, "conformed"))[0]
+
+
+def meter_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly consumption of every meter with gaps of up to a day filled."""
+    return conformed.hourly_series(conformed_readings(spark, data_dir))
+
+
+def inspection_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean consumption in the 90 days before and after each inspection."""
+    clean = inspections.inspection_clean(tables.read_inspections(spark, data_dir))
+    return inspections.inspection_impact(clean, cleaning.clean_rows(_readings(spark, data_dir)))
+
+
 def gold_publish(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The three gold tables published from silver, with their row counts."""
     lake = lake or Lake.fresh(spark, "gold")
@@ -412,6 +435,14 @@ def region_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.region_clusters(region_profile(spark, data_dir))
 
 
+def meter_load_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Meters in five segments by the shape of their daily load; the segments' mean curves are written beside silver."""
+    clean = cleaning.clean_rows(_readings(spark, data_dir))
+    segments, curves = models.meter_load_segments(clean)
+    sinks.parquet_sink(curves, Lake.fresh(spark, "segments").path(medallion.GOLD, "segment_curves"))
+    return segments
+
+
 def consumption_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-region linear model of consumption on the weather measures."""
     return models.consumption_regression(_silver(spark, data_dir))

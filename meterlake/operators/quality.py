@@ -39,7 +39,7 @@ def upload_file_audit(uploads: DataFrame) -> DataFrame:
 
 
 @F.pandas_udf(T.StringType())
-def _normalize_region_text(s: pd.Series) -> pd.Series:
+def normalize_region_text(s: pd.Series) -> pd.Series:
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v).strip().lower())
 
 
@@ -52,7 +52,7 @@ def region_spelling_audit(readings: DataFrame) -> DataFrame:
     spellings = readings.where(F.col("region").isNotNull()).groupBy("region").agg(
         agg_count().alias("readings")
     )
-    spellings = spellings.withColumn("normalized", _normalize_region_text("region"))
+    spellings = spellings.withColumn("normalized", normalize_region_text("region"))
     w = Window.partitionBy("normalized")
     return spellings.select(
         "region", "normalized", "readings", F.count(F.lit(1)).over(w).alias("variants")
@@ -68,7 +68,7 @@ def meter_region_mismatch(readings: DataFrame) -> DataFrame:
     keyed = readings.where(F.col("meter_id").isNotNull() & F.col("region").isNotNull())
     pairs = keyed.groupBy("meter_id", "region").agg(agg_count().alias("readings"))
     forms = (
-        pairs.withColumn("normalized", _normalize_region_text("region"))
+        pairs.withColumn("normalized", normalize_region_text("region"))
         .groupBy("meter_id", "normalized")
         .agg(F.sum("readings").alias("readings"))
     )

@@ -15,17 +15,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from meterlake.operators import gold, reports
+from meterlake.operators import base, gold, reports
 from meterlake.plans.concurrent import run_all
+from meterlake.plans.lake import written_back
 from meterlake.sources import sinks
 
 
 def analysis_frames(silver: DataFrame) -> dict[str, DataFrame]:
-    """The four analysis aggregates over analysis-side silver."""
+    """The four analysis aggregates over analysis-side silver.
+
+    Three follow from the gold base, which is written first, so they do not read the readings again.
+    """
+    measures = written_back(base.gold_base(silver), "gold-base")
     return {
-        "monthly_variability": gold.monthly_variability(silver),
-        "daily_extremes": gold.daily_extremes(silver),
-        "hourly_load_profile": gold.hourly_load_profile(silver),
+        "monthly_variability": base.monthly_variability(measures),
+        "daily_extremes": base.daily_extremes(measures),
+        "hourly_load_profile": base.hourly_load_profile(measures),
         "weather_correlation": gold.weather_correlation(silver),
     }
 

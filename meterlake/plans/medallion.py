@@ -7,15 +7,20 @@ rather than recomputing it.  Row counts are taken from the written tables.
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meterlake.operators import cleaning, gold, reports
+from meterlake.operators import base, cleaning, conformed, gold, reports
 from meterlake.plans.concurrent import raise_first, run_all
 from meterlake.plans.lake import Lake
+from meterlake.schema import LANDED_COLUMNS
 from meterlake.sources import catalog, csv_uploads, sinks
 
+log = logging.getLogger(__name__)
+
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
 
@@ -50,22 +55,32 @@ def publish_silver(spark: SparkSession, bronze: DataFrame, lake: Lake) -> DataFr
     return spark.table(name)
 
 
-def gold_frames(silver: DataFrame) -> dict[str, DataFrame]:
+def gold_frames(measures: DataFrame) -> dict[str, DataFrame]:
+    """The gold tables by name, from the gold base."""
     return {
-        "monthly_consumption": gold.monthly_consumption(silver),
-        "daily_consumption": gold.daily_consumption(silver),
-        "hourly_patterns": gold.hourly_patterns(silver),
+        "monthly_consumption": base.monthly_consumption(measures),
+        "daily_consumption": base.daily_consumption(measures),
+        "hourly_patterns": base.hourly_patterns(measures),
     }
 
 
+def publish_base(spark: SparkSession, silver: DataFrame, lake: Lake) -> DataFrame:
+    """The gold base written and registered, replacing an earlier copy: the only step that reads the readings."""
+    measures = base.gold_base(silver)
+    path = lake.path(GOLD, "base")
+    sinks.parquet_sink(measures, path)
+    _databases(spark, lake, [GOLD])
+    catalog.register_table(spark, lake.table(GOLD, "base"), path, measures)
+    return spark.table(lake.table(GOLD, "base"))
+
+
 def publish_gold(spark: SparkSession, silver: DataFrame, lake: Lake) -> dict[str, DataFrame]:
-    """Writes and registers the monthly, daily and hourly gold tables (64-bit counts).
+    """Writes and registers the monthly, daily and hourly gold tables (64-bit counts), all from the gold base.
 
     The three writes are independent and run concurrently; any failure is
     raised after all have finished, before anything is registered.
     """
-    _databases(spark, lake, [GOLD])
-    frames = gold_frames(silver)
+    frames = gold_frames(publish_base(spark, silver, lake))
     writes = {t: partial(sinks.parquet_sink, df, lake.path(GOLD, t)) for t, df in frames.items()}
     raise_first(run_all(writes))
     out = {}
@@ -147,16 +162,25 @@ def view_counts(views: dict[str, DataFrame]) -> DataFrame:
     return reports.layer_counts(views, label="view_name")
 
 
+def regional_report(views: dict[str, DataFrame]) -> list[str]:
+    """A line for each region of the regional performance view, the largest consumer first."""
+    rows = views["regional_performance"].orderBy(F.desc("total_annual_kwh"), "region").collect()
+    return [f"{r.region}: {r.total_annual_kwh:,.2f} kWh in {r.total_readings:,} readings, {r.total_annual_outages:,} in outages" for r in rows]
+
+
 def full_refresh(spark: SparkSession, uploads: DataFrame, lake: Lake) -> DataFrame:
     """Raw CSV lines to bronze, silver, gold and views, in order; then each layer's row count.
 
+    Regional performance (one line a region) is reported to the log.
+
     A failing step raises and stops the refresh; every layer is replaced on
     each run, so a second run over the same input gives the same tables.
     """
     bronze = publish_bronze(spark, uploads, lake)
     silver = publish_silver(spark, bronze, lake)
     gold_tables = publish_gold(spark, silver, lake)
-    publish_views(spark, lake)
+    for line in regional_report(publish_views(spark, lake)):
+        log.info("regional performance: %s", line)
     return reports.layer_counts(
         {
             "bronze": bronze,
@@ -182,6 +206,22 @@ def basic_medallion(spark: SparkSession, readings: DataFrame, root: str) -> Data
     return spark.read.parquet(summary_path)
 
 
+def publish_conformed(spark: SparkSession, readings: DataFrame, lake: Lake) -> tuple[DataFrame, DataFrame]:
+    """The repaired readings and the quarantine, written in one run; returns both tables.
+
+    Each row of the quarantine stands for ``copies`` equal rows that were removed for its
+    ``reason``: repaired rows and removed copies add up to the input.
+    """
+    path = lake.path(SILVER, "conformed")
+    judged = conformed.conform_readings(readings)
+    judged.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    written = spark.read.schema(judged.schema).parquet(path)
+    return (
+        written.where(F.col("outcome") == conformed.KEPT).select(*LANDED_COLUMNS),
+        written.where(F.col("outcome") == conformed.REMOVED).select(*LANDED_COLUMNS, "reason", "copies"),
+    )
+
+
 def publish_rejects(spark: SparkSession, readings: DataFrame, lake: Lake) -> DataFrame:
     """Readings that cleaning drops, with their reason, written beside silver."""
     path = lake.path(SILVER, "rejects")

@@ -179,3 +179,27 @@ def test_no_more_clusters_than_distinct_profiles(spark):
     profile = spark.createDataFrame(rows, ["region", *models.PROFILE_FEATURES])
     found = {r.region: r.cluster for r in models.region_clusters(profile, k=3).collect()}
     assert found == {"a": 0, "b": 0, "c": 1, "d": 1}
+
+
+def test_as_many_clusters_as_regions_allow_when_profiles_repeat(spark):
+    # Made-up regions with two distinct profiles.
+    rows = [(r, *([level] * len(models.PROFILE_FEATURES))) for r, level in (("a", 1.0), ("b", 1.0), ("c", 1.0), ("d", 9.0))]
+    profile = spark.createDataFrame(rows, "region string, " + ", ".join(f"{c} double" for c in models.PROFILE_FEATURES))
+    found = models.region_clusters(profile, k=3).collect()
+    assert {r.cluster for r in found} == {0, 1, 2} and all(r.distance < 1e-9 for r in found)
+
+
+def test_load_segments_part_day_and_night_meters(spark):
+    clean = spark.range(40 * 48).selectExpr(
+        "concat('M', id % 40) AS meter_id",
+        "timestamp_ntz'2025-01-01' + make_dt_interval(0, CAST(id DIV 40 AS INT)) AS timestamp",
+        "(1 + id % 7) * IF((id DIV 40) % 24 < 12, IF(id % 4 = 0, 5, 1), IF(id % 4 = 0, 1, 5)) * 1D AS power_consumption",
+    )
+    segments, curves = models.meter_load_segments(clean, k=5)
+    by_segment = {}
+    for r in segments.collect():
+        by_segment.setdefault(r.segment, set()).add(int(r.meter_id[1:]) % 4 == 0)
+    assert all(len(kinds) == 1 for kinds in by_segment.values()) and len(by_segment) == curves.count()
+    assert sum(r.meters for r in curves.collect()) == 40 and curves.orderBy("segment").first().meters >= 15
+    one, _ = models.meter_load_segments(clean.limit(0), k=5)
+    assert one.collect() == []
