@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.functions.calendar import reading_month
 from meterlake.operators import cleaning, conformed, gold, inspections, meters, models, patterns, quality, reports, sketches
-from meterlake.plans import analysis, incremental, medallion
+from meterlake.plans import analysis, incremental, medallion, upload_lake
 from meterlake.plans.lake import Lake, fresh_run_dir
 from meterlake.sources import csv_uploads, sinks, synthetic, tables
 
@@ -389,6 +389,11 @@ def inspection_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspections.inspection_impact(clean, cleaning.clean_rows(_readings(spark, data_dir)))
 
 
+def lake_upload_refresh(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """The monthly gold table of a lake after it took in the upload files that it lacked."""
+    return upload_lake.refresh_from_uploads(spark, tables.read_uploads(spark, data_dir), lake or Lake.fresh(spark, "upload-lake"))
+
+
 def gold_publish(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The three gold tables published from silver, with their row counts."""
     lake = lake or Lake.fresh(spark, "gold")

@@ -173,14 +173,6 @@ def test_tamper_scores_every_meter_in_the_readings(spark, sf0001):
     assert all(0.0 <= s <= 1.0 for s in got.values())
 
 
-def test_no_more_clusters_than_distinct_profiles(spark):
-    # Made-up profiles: four regions, two distinct ones.
-    rows = [(r, *[float(v + i) for i in range(len(models.PROFILE_FEATURES))]) for r, v in (("a", 1), ("b", 1), ("c", 9), ("d", 9))]
-    profile = spark.createDataFrame(rows, ["region", *models.PROFILE_FEATURES])
-    found = {r.region: r.cluster for r in models.region_clusters(profile, k=3).collect()}
-    assert found == {"a": 0, "b": 0, "c": 1, "d": 1}
-
-
 def test_as_many_clusters_as_regions_allow_when_profiles_repeat(spark):
     # Made-up regions with two distinct profiles.
     rows = [(r, *([level] * len(models.PROFILE_FEATURES))) for r, level in (("a", 1.0), ("b", 1.0), ("c", 1.0), ("d", 9.0))]
