@@ -6,14 +6,15 @@ table (one narrow row per document) is written first.  Misra-Gries counting
 frequent; an exact count verifies them, and the verified winners are broadcast,
 so that the documents of a huge group of copies are settled where they are read
 and never meet in one task.  The remaining digests, each rarer than
-``heavy_share``, are grouped by an ordinary shuffle.
+``heavy_share``, are counted in a table of their own, which is joined back: no task
+holds the rows of a group.
 
 Only DataFrame functions are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.store import distilled, keyed, stored, without_rows
@@ -65,12 +66,9 @@ def exact_duplicates(docs: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataF
     )
     # At most 1 / heavy_share rows, whatever the size of the corpus.
     heavy = digests.join(F.broadcast(winners), "text_sha256")
-    group = Window.partitionBy("text_sha256")
-    rest = (
-        digests.join(F.broadcast(winners), "text_sha256", "left_anti")
-        .withColumn("group_size", F.count("*").over(group))
-        .withColumn("keep_id", F.min(_first_choice()).over(group)["doc_id"])
-    )
+    others = digests.join(F.broadcast(winners), "text_sha256", "left_anti")
+    groups = others.groupBy("text_sha256").agg(F.count("*").alias("group_size"), F.min(_first_choice())["doc_id"].alias("keep_id"))
+    rest = others.join(stored(groups, "rare-digests"), "text_sha256")
     columns = [
         "doc_id",
         "keep_id",
