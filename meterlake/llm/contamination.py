@@ -31,9 +31,9 @@ def words(text: Column) -> Column:
 
 
 def benchmark_items(benchmark: DataFrame) -> DataFrame:
-    """Distinct items with words: item (a key), item_id as string, item_words.  Items without id or words are left out."""
+    """Distinct items with words: item (a key), item_id as string, item_words.  Items without words are left out."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), words(F.col("text")).alias("item_words"))
-    items = items.filter("item_id IS NOT NULL AND size(item_words) > 0").distinct()
+    items = items.filter("size(item_words) > 0").distinct()
     return items.withColumn("item", F.xxhash64("item_id", "item_words"))
 
 
@@ -90,21 +90,31 @@ def proximity_matches(index: DataFrame, anchors: DataFrame, within: int = WINDOW
 
 def phrase_matches(docs: DataFrame, items: DataFrame, places: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Document words that lie in a full window of an item: doc_id, item_id, position."""
-    by_document = stored(places.groupBy("doc_id").agg(F.collect_list(F.struct("item", "shift")).alias("places")), "phrase-places")
+    skip, start = F.greatest(-F.col("shift"), F.lit(0)), F.greatest("shift", F.lit(0))
+    lengths = items.select("item", F.size("item_words").alias("n_words"))
+    place = F.struct("item", start.alias("start"), skip.alias("skip"), (F.col("n_words") - skip).alias("n"))
+    by_document = stored(places.join(lengths, "item").groupBy("doc_id").agg(F.collect_list(place).alias("places")), "phrase-places")
+    # A document's words are parted once, and each place takes only the few that stand beside its item.
+    parts = F.flatten(
+        F.transform(
+            F.array(words(F.col("text"))),
+            lambda said: F.transform(
+                "places", lambda at: F.struct(at["item"].alias("item"), at["start"].alias("start"), at["skip"].alias("skip"), F.slice(said, at["start"] + 1, at["n"]).alias("said"))
+            ),
+        )
+    )
     # The ids alone are narrow: the texts of all other documents go before any is moved.
     compared = (
         docs.select("doc_id", "text")
         .join(stored(by_document.select("doc_id"), "phrase-documents"), "doc_id", "left_semi")
         .join(by_document, "doc_id")
-        .select("doc_id", words(F.col("text")).alias("doc_words"), "places")
-        .select("doc_id", "doc_words", F.explode("places").alias("at"))
-        .join(items.withColumnRenamed("item", "item_key"), F.col("at.item") == F.col("item_key"))
-        .select("doc_id", "item_id", "item_words", F.greatest("at.shift", F.lit(0)).alias("start"), F.greatest(-F.col("at.shift"), F.lit(0)).alias("skip"), "doc_words")
-        .withColumn("n", F.least(F.size("item_words") - F.col("skip"), F.size("doc_words") - F.col("start")))
+        .select("doc_id", F.inline_outer(parts))
+        .join(items, "item")
+        .withColumn("n", F.size("said"))
         .withColumn(
             "same",
             F.zip_with(
-                F.slice("doc_words", F.col("start") + 1, F.col("n")),
+                "said",
                 F.slice("item_words", F.col("skip") + 1, F.col("n")),
                 lambda a, b: a == b,
             ),
@@ -131,7 +141,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     occurrence of a window), n_items (items with such windows), items_sha256 (of
     the sorted ids, joined by commas) and contaminated.
 
-    Null texts have no words; items without words or id match nothing.  Rows
+    Null texts have no words; items without words match nothing, and items without
+    id count as hit words only.  Rows
     that repeat a doc_id share their hits.  An empty benchmark leaves all
     documents clean.
     """

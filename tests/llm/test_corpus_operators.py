@@ -106,11 +106,11 @@ def test_contamination(spark, texts):
         for name, item in items:
             item = words(item)
             size = min(10, len(item))
-            windows = {tuple(item[k : k + size]) for k in range(len(item) - size + 1)} if item and name else set()
+            windows = {tuple(item[k : k + size]) for k in range(len(item) - size + 1)} if item else set()
             for k in range(len(line) - size + 1):
                 if tuple(line[k : k + size]) in windows:
                     hit.update(range(k, k + size))
-                    names.add(name)
+                    names |= {name} - {None}
         dirty += bool(hit)
         digest = hashlib.sha256(",".join(sorted(names)).encode()).hexdigest()
         assert tuple(found[i]) == (i, len(line), len(hit), len(names), digest, bool(hit))
