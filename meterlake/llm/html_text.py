@@ -1,10 +1,14 @@
 """Main text of web pages by composite text density.
 
-The page is read once into a tree without scripts, menus, adverts, forms,
-comments and the like.  Every node gets its characters per tag, lowered where
-much of the text is links.  The container whose children's densities have the
-largest sum is the article.  The smallest density on its path up to the body is
-the threshold at which text beside that path still belongs to the article.
+The page is read once into a tree without what is never text: scripts, styles,
+hidden parts and forms.  Every node gets its characters per tag, lowered where much
+of the text is links.  The container whose children's densities have the largest sum
+is the article.  The smallest density on its path up to the body is the threshold at
+which text beside that path still belongs to the article; inside it, lists of links
+below the threshold go.
+
+Tags, roles and names that sound like menus, adverts or comments are further evidence:
+such a part goes before densities are compared, unless the page's text lies in it.
 """
 
 from __future__ import annotations
@@ -20,9 +24,10 @@ from pyspark.sql.types import StringType
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)"
-    r"|<(script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?/][^>]*>",
+    r"|<(script|style|noscript|template|textarea|title|svg|iframe)\b[^<>]*+>.*?(?:</\1\s*>|$)"
+    # The bound keeps broken markup from being read again and again from every later tag.
+    r"|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+'){0,400}+)>"
+    r"|<[!?/][^<>]*+>",
     re.S | re.I,
 )
 NAMES = re.compile(r"\b(class|id|role|style|hidden|aria-hidden)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.I)
@@ -36,7 +41,8 @@ INLINE = set(
 )
 CONTAINERS = set("body main article section div td blockquote center table tbody tr".split())
 NEVER_BOILERPLATE = set("html body main article".split())
-BOILERPLATE_TAGS = set("head nav footer aside form button select dialog object audio video canvas map menu".split())
+NEVER_TEXT = set("head form button select dialog object audio video canvas map".split())
+BOILERPLATE_TAGS = set("nav footer aside menu".split())
 BOILERPLATE_ROLES = set("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar".split())
 BOILERPLATE_NAMES = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
@@ -44,29 +50,34 @@ BOILERPLATE_NAMES = set(
     "notification overlay pagination pager popup promo promoted related replies search share sharing sidebar signup "
     "social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+#: So many links make a list of them, if most of its text is theirs.
+LINK_LIST = 3
 #: An opening tag of the key closes an open element of the value.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
-def _is_boilerplate(tag: str, attributes: str, in_article: bool, by_name: bool) -> bool:
+def _judge(tag: str, attributes: str, in_article: bool) -> str:
+    """``never`` for parts without text to read, ``maybe`` for what sounds like boilerplate, or nothing."""
     if tag in NEVER_BOILERPLATE:
-        return False
-    if tag in BOILERPLATE_TAGS or (tag == "header" and not in_article):
-        return True
+        return ""
+    if tag in NEVER_TEXT:
+        return "never"
+    found = "maybe" if tag in BOILERPLATE_TAGS or (tag == "header" and not in_article) else ""
     for name, value in NAMES.findall(attributes) if attributes else ():
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "style" and HIDDEN.search(value)):
-            return True
+            return "never"
         if name == "role" and value in BOILERPLATE_ROLES:
-            return True
-        if by_name and name in ("class", "id") and not BOILERPLATE_NAMES.isdisjoint(WORDS.findall(value)):
-            return True
-    return False
+            found = "maybe"
+        if name in ("class", "id") and not BOILERPLATE_NAMES.isdisjoint(WORDS.findall(value)):
+            found = "maybe"
+    return found
 
 
-def _tree(page: str, by_name: bool) -> tuple[list[list], list[tuple[int, str]]]:
-    """Nodes as [tag, parent, characters, tags, link characters, link tags], parents first, and (node, text) pieces."""
+def _tree(page: str) -> tuple[list[list], list[tuple[int, str]], list[int]]:
+    """Nodes as [tag, parent, characters, tags, link characters, link tags], parents first, (node, text) pieces, and the nodes that may be boilerplate."""
     nodes: list[list] = [["body", -1, 0, 0, 0, 0]]
+    doubtful: list[int] = []
     pieces: list[tuple[int, str]] = []
     stack = [("body", 0, False, False)]  # tag, node, in an article, in a link
     skipped: list[str] = []  # open elements of a boilerplate part
@@ -126,15 +137,36 @@ def _tree(page: str, by_name: bool) -> tuple[list[list], list[tuple[int, str]]]:
         if tag in VOID:
             nodes[parent][3] += 1
             continue
-        if _is_boilerplate(tag, token[4], in_article, by_name):
+        verdict = _judge(tag, token[4], in_article)
+        if verdict == "never":
             skipped.append(tag)
             continue
+        if verdict:
+            doubtful.append(len(nodes))
         is_link = tag == "a"
         nodes.append([tag, parent, 0, 1, 0, int(is_link)])
         if not token[4].endswith("/"):
             stack.append((tag, len(nodes) - 1, in_article or tag in ("article", "main"), in_link or is_link))
     text(len(page))
-    return nodes, pieces
+    return nodes, pieces, doubtful
+
+
+def _boilerplate(nodes: list[list], doubtful: list[int]) -> list[bool]:
+    """Which nodes lie in doubtful parts that do not hold the page's text.
+
+    That is its article or main element, or where there is none with text, more than half of all text outside links.
+    """
+    suspected = set(doubtful)
+    plain = [chars - links for _, _, chars, _, links, _ in nodes]
+    article = [tag in ("article", "main") and i > 0 for i, (tag, *_) in enumerate(nodes)]
+    for i in range(len(nodes) - 1, 0, -1):
+        article[i] &= plain[i] > 0
+        plain[nodes[i][1]] += plain[i]
+        article[nodes[i][1]] |= article[i]
+    cut = [False] * len(nodes)
+    for i in range(1, len(nodes)):
+        cut[i] = cut[nodes[i][1]] or (i in suspected and not article[i] and (article[0] or 2 * plain[i] <= plain[0]))
+    return cut
 
 
 def _densities(nodes: list[list]) -> list[float]:
@@ -157,8 +189,12 @@ def _densities(nodes: list[list]) -> list[float]:
     return found
 
 
-def _article(page: str, by_name: bool) -> str:
-    nodes, pieces = _tree(page, by_name)
+def _article(page: str) -> str:
+    nodes, pieces, doubtful = _tree(page)
+    cut = _boilerplate(nodes, doubtful)
+    for node, gone in zip(nodes, cut):
+        if gone:
+            node[2:] = 0, 0, 0, 0
     density = _densities(nodes)
     sums = [0.0] * len(nodes)
     for i in range(1, len(nodes)):
@@ -171,10 +207,14 @@ def _article(page: str, by_name: bool) -> str:
     threshold = min(density[i] for i in path)
     kept = [True] * len(nodes)
     for i in range(1, len(nodes)):
-        tag, parent, chars, _, link_chars, _ = nodes[i]
+        tag, parent, chars, _, link_chars, link_tags = nodes[i]
         if i in path:
             continue
-        if parent in path and parent != best:
+        if cut[i]:
+            kept[i] = False
+        elif parent == best:
+            kept[i] = density[i] >= threshold or link_tags < LINK_LIST or 2 * link_chars < chars
+        elif parent in path and parent != best:
             kept[i] = tag == "h1" or (density[i] >= threshold and 2 * link_chars < chars)
         else:
             kept[i] = kept[parent]
@@ -184,13 +224,9 @@ def _article(page: str, by_name: bool) -> str:
 def main_text(page: str | None) -> str:
     """The article of an HTML page as one line; empty for null, blank or text-free pages.
 
-    Unclosed and misnested tags, comments and scripts are accepted.  If every
-    text lies in parts whose class or id sounds like boilerplate, those names
-    are ignored.
+    Unclosed and misnested tags, comments and scripts are accepted.
     """
-    if not page:
-        return ""
-    return _article(page, by_name=True) or _article(page, by_name=False)
+    return _article(page) if page else ""
 
 
 @F.pandas_udf(StringType())
