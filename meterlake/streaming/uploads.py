@@ -11,6 +11,7 @@ in the checkpoint, so a restart skips them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.schema import READING_COLUMNS
@@ -27,6 +28,12 @@ def upload_files_stream(spark: SparkSession, landing_root: str, max_files_per_tr
     return raw_lines(reader.text(landing_root), landing_root)
 
 
+def staged_files_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The same lines of files that ``sinks.text_files_sink`` stages in folders named after them."""
+    staged = spark.readStream.schema("value string, file_name string").text(root)
+    return staged.select("file_name", F.col("_metadata.file_block_start").alias("_block"), F.col("value").alias("line"))
+
+
 def start_bronze_stream(
     lines: DataFrame, bronze_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
