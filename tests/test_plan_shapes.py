@@ -6,6 +6,10 @@ import io
 import pytest
 
 from meterlake import jobs
+from meterlake.operators import cleaning
+from meterlake.plans import medallion
+from meterlake.plans.lake import Lake
+from meterlake.sources import tables
 
 
 def plan_text(df) -> str:
@@ -142,3 +146,17 @@ def test_same_rows_without_broadcast_joins(spark, sf001, name):
                 spark.conf.set(k, v)
     assert "BroadcastHashJoin" not in plan
     assert_same_rows(rows, with_broadcast, rel=1e-12)
+
+
+def test_gold_tables_read_the_readings_once(spark, sf0001, scratch):
+    """The gold tables' own plans scan the small gold base, not the readings."""
+    silver = cleaning.silver_clean(tables.read_readings(spark, sf0001))
+    measures = medallion.publish_base(spark, silver, Lake(scratch, "one_scan_test"))
+    for frame in medallion.gold_frames(measures).values():
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Scan parquet") == 1 and "power_consumption" not in plan
+
+
+def test_inspection_periods_meet_readings_by_bucket(spark, sf0001):
+    plan = jobs.inspection_impact(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan

@@ -33,8 +33,10 @@ def test_views_equal_their_dataframe_versions(spark, sf001, scratch):
     silver = cleaning.silver_clean(tables.read_readings(spark, sf001))
     published = medallion.publish_gold(spark, silver, lake)
     views = medallion.publish_views(spark, lake)
-    monthly = gold.monthly_consumption(silver)
-    hourly = gold.hourly_patterns(silver)
+    monthly, hourly = published["monthly_consumption"], published["hourly_patterns"]
+    # The published tables come from the gold base; only the order of additions differs.
+    assert_same_rows(rows(monthly), rows(gold.monthly_consumption(silver)), rel=1e-12, digits=9)
+    assert_same_rows(rows(hourly), rows(gold.hourly_patterns(silver)), rel=1e-12, digits=9)
     assert rows(views["regional_performance"]) == rows(reports.regional_performance(monthly))
     assert_same_rows(rows(views["weather_impact"]), rows(reports.weather_impact(monthly)))
     assert [r.month for r in views["weather_impact"].collect()] == sorted(r.month for r in views["weather_impact"].collect())
