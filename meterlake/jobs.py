@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.functions.calendar import reading_month
-from meterlake.operators import cleaning, conformed, gold, inspections, meters, models, patterns, quality, reports, sketches
+from meterlake.operators import cleaning, comparisons, conformed, estimates, gold, inspections, meters, models, network, patterns, quality, reports, sketches
 from meterlake.plans import analysis, incremental, medallion, upload_lake
 from meterlake.plans.lake import Lake, fresh_run_dir
 from meterlake.sources import csv_uploads, sinks, synthetic, tables
@@ -240,6 +240,26 @@ def outage_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return meters.outage_duration_stats(_readings(spark, data_dir))
 
 
+def area_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outages that hit several meters of a region at once, to tell network faults from faults of single meters."""
+    return network.area_outages(_readings(spark, data_dir))
+
+
+def meter_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which each meter's consumption level changed most lastingly."""
+    return comparisons.meter_level_shifts(meter_daily_load(spark, data_dir))
+
+
+def meter_peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each meter's mean reading beside those of similar meters in its region."""
+    return comparisons.meter_peer_comparison(conformed_readings(spark, data_dir))
+
+
+def missing_reading_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated consumption of the readings that arrived without one."""
+    return estimates.missing_reading_estimates(_readings(spark, data_dir))
+
+
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps over two hours in each meter's reading series."""
     return meters.reading_gaps(_readings(spark, data_dir))
