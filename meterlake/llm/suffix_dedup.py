@@ -11,6 +11,11 @@ merged into one, so that a suffix is merged only a logarithmic number of times.
 The batches are then scanned against the levels; a string that a level knows from
 a document with a smaller id is removed.  The sort key of a suffix is a 64-bit hash
 of its first bytes, so a batch needs the memory of its keys and not of its texts.
+
+A passage that stands in very many documents would fill its bucket.  So a task that
+finds much more for one bucket than for others compares these suffixes at once: what a
+smaller document of the same batch has is removed there and then, and only the
+smallest document's suffixes travel on.
 """
 
 from __future__ import annotations
@@ -31,6 +36,9 @@ GRAM_BYTES = 8
 #: A bucket gets about this many bytes of text, a task the buckets of eight times as many.
 BUCKET_BYTES = 1 << 20
 BUCKETS_PER_TASK = 8
+#: A bucket with this many times its even share of a batch, and this many suffixes, is compared before it is sent.
+CROWDED = 4
+CROWDED_SUFFIXES = 256
 #: A task sends its suffixes on after this many bytes of text.
 BATCH_BYTES = 24 << 20
 #: Smaller batches of a bucket are sorted together up to this many suffixes.
@@ -158,6 +166,28 @@ class SuffixLevels:
         return known
 
 
+def settled(documents: np.ndarray, starts: np.ndarray, counts: np.ndarray, places: np.ndarray, codes: np.ndarray) -> tuple[tuple, tuple]:
+    """Splits the stretches of one bucket in a batch: what must be sent on, and what a smaller document of the batch has.
+
+    ``places`` are the stretches' positions in ``codes``; both results have the same four columns.
+    """
+    lengths = counts + MATCH_BYTES - 1
+    keys = gram_hashes(codes[_offsets(places, lengths)], MATCH_BYTES)[_offsets(np.cumsum(lengths) - lengths, counts)]
+    stretch, within = np.repeat(np.arange(len(counts)), counts), _offsets(np.zeros_like(counts), counts)
+    order = np.argsort(keys)
+    index, known = SuffixLevels(), np.zeros(len(keys), bool)
+    index.add(keys[order], documents[stretch[order]])
+    known[order] = index.known_before(keys[order], documents[stretch[order]])
+
+    def runs(chosen: np.ndarray) -> tuple:
+        of, at = stretch[chosen], within[chosen]
+        new = np.flatnonzero((np.diff(of, prepend=-1) != 0) | (np.diff(at, prepend=-1) != 1))
+        of, at = of[new], at[new]
+        return documents[of], starts[of] + at, np.diff(new, append=np.count_nonzero(chosen)), places[of] + at
+
+    return runs(~known), runs(known)
+
+
 def _send(batches: Iterator[pd.DataFrame], n_buckets: int) -> Iterator[pd.DataFrame]:
     held, texts, size = [], bytearray(), 0
 
@@ -167,10 +197,17 @@ def _send(batches: Iterator[pd.DataFrame], n_buckets: int) -> Iterator[pd.DataFr
         first = np.cumsum(lengths) - lengths
         order = np.argsort(bucket, kind="stable")
         codes = np.frombuffer(texts, np.uint8)
-        rows = []
+        rows, crowded = [], max(CROWDED_SUFFIXES, CROWDED * counts.sum() // n_buckets)
         for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
-            if len(part):
-                rows.append((bucket[part[0]], counts[part].sum(), pack(documents[part], starts[part], counts[part], codes[_offsets(first[part], lengths[part])].tobytes())))
+            if not len(part):
+                continue
+            sent = documents[part], starts[part], counts[part], first[part]
+            if counts[part].sum() > crowded:
+                sent, removed = settled(*sent, codes)
+                if len(removed[0]):
+                    # Removed spans need no comparison, so any task may pass them on: they are marked by having no suffixes.
+                    rows.append((removed[0][0] % n_buckets, 0, pack(*removed[:3], b"")))
+            rows.append((bucket[part[0]], sent[2].sum(), pack(*sent[:3], codes[_offsets(sent[3], sent[2] + MATCH_BYTES - 1)].tobytes())))
         return pd.DataFrame(rows, columns=["bucket", "suffixes", "packed"])
 
     for batch in batches:
@@ -215,6 +252,10 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     held, of = [], None
     for batch in batches:
         for bucket, suffixes, packed in zip(batch["bucket"], batch["suffixes"], batch["packed"], strict=True):
+            if not suffixes:
+                documents, starts, counts, _ = unpack(packed)
+                yield pd.DataFrame({"id": documents, "first": starts, "end": starts + counts + MATCH_BYTES - 1})
+                continue
             if bucket != of:
                 yield from removed(held)
                 held, of = [], bucket
