@@ -34,7 +34,9 @@ def upsert_partitions(changed: DataFrame, path: str, keys: list[str], partition_
     ``changed`` must carry ``partition_col``; the partitions it touches are a
     small list (months or hash buckets) used to prune the read.  ``changed`` is
     kept for the duration of the call only; the merged rows are checkpointed
-    because they are written over the files they were read from.
+    because they are written over the files they were read from.  They are
+    brought together by partition first: each partition gets one file, not one
+    from every task, which the next upsert would have to read again.
     """
     changed = changed.persist()
     try:
@@ -43,13 +45,13 @@ def upsert_partitions(changed: DataFrame, path: str, keys: list[str], partition_
             return
         current = read_table(changed, path)
         if current is None:
-            merged = changed
+            merged = changed.repartition(partition_col)
         else:
             kept = current.where(F.col(partition_col).isin(touched)).join(
                 changed.select(*keys), keys, "left_anti"
             )
             # Cut the dependency on the files about to be overwritten.
-            merged = kept.unionByName(changed).checkpoint(eager=True)
+            merged = kept.unionByName(changed).repartition(partition_col).checkpoint(eager=True)
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -88,6 +88,16 @@ def test_replaying_an_upsert_leaves_the_table_unchanged(spark, scratch):
     assert sorted(rows(spark.read.parquet(path))) == once == [("a", 1, "p1"), ("b", 20, "p1"), ("c", 3, "p2")]
 
 
+def test_an_upsert_writes_one_file_for_each_partition(spark, scratch):
+    path = os.path.join(scratch, "table")
+    rows_of = lambda n: spark.range(0, n, 1, 8).select("id", (F.col("id") % 3).alias("part"))
+    for n in (300, 600):
+        upsert_partitions(rows_of(n), path, ["id"], "part")
+        files = [f for _, _, names in os.walk(path) for f in names if f.endswith(".parquet")]
+        assert len(files) == 3
+    assert spark.read.parquet(path).count() == 600
+
+
 def test_upload_stream_ingests_each_file_once(spark, scratch):
     root, bronze, ckpt = (os.path.join(scratch, x) for x in ("uploads", "bronze", "ckpt"))
     os.makedirs(os.path.join(root, "landing"))
