@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.measures import agg_count
 from meterlake.functions.values import clamp, is_number, nan_to_null
+from meterlake.operators.meters import reading_dedup
 from meterlake.operators.quality import normalize_region_text
 from meterlake.plans.lake import written_back
 from meterlake.schema import DOUBLE_COLUMNS, LANDED_COLUMNS, POWER_FACTOR_BOUNDS, VOLTAGE_BOUNDS
@@ -58,7 +59,7 @@ def judge_readings(readings: DataFrame) -> DataFrame:
     kept row go as ``copy``.  Copies are counted before anything is compared, so a
     reading that was sent again and again is one row.
     """
-    rows = readings.groupBy(*LANDED_COLUMNS).agg(agg_count().alias("n"))
+    rows = reading_dedup(readings.select(*LANDED_COLUMNS)).withColumnRenamed("copies", "n")
     usable = is_usable()
     # Unusable rows are not compared; a hash of their own spreads them.
     place = [F.when(usable, uniform_meter()), F.when(usable, F.col("timestamp")), F.when(~usable, F.xxhash64(*LANDED_COLUMNS))]

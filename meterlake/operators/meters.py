@@ -22,7 +22,7 @@ from meterlake.functions.calendar import reading_date, reading_month
 from meterlake.functions.measures import agg_count, agg_mean, agg_stddev
 from meterlake.functions.values import is_true
 from meterlake.plans.lake import written_back
-from meterlake.schema import LANDED_COLUMNS
+from meterlake.schema import DOUBLE_COLUMNS, LANDED_COLUMNS
 
 KWH = "power_consumption"
 
@@ -213,23 +213,29 @@ def meter_last_state(readings: DataFrame) -> DataFrame:
 
 
 def reading_dedup(readings: DataFrame) -> DataFrame:
-    """One row per distinct row (all columns; null equals null, NaN equals NaN) with its copies."""
+    """One row per distinct row (all columns; null equals null, NaN equals NaN) with its copies.
+
+    Nearly all rows are distinct, so combining them before the shuffle would
+    save little and hold every row of an input split in memory.  The rows are
+    shuffled first instead: a task holds the distinct rows of one shuffle
+    partition, however often they were sent.  Copies meet by the columns that
+    are not floating point, as Spark normalises the others to group by them and
+    would shuffle again.
+    """
     cols = list(readings.columns)
-    return readings.groupBy(*cols).agg(agg_count().alias("copies"))
+    spread = readings.repartition(*[c for c in cols if c not in DOUBLE_COLUMNS])
+    return spread.groupBy(*cols).agg(agg_count().alias("copies"))
 
 
 def duplicate_report(readings: DataFrame) -> DataFrame:
     """Rows, distinct rows, repeated rows and (meter, time) keys with conflicting consumption.
 
-    Two aggregation levels in one plan: exact copies collapse first (combined
-    per task, so a hot group of copies is cheap), then each (meter, time) key
-    compares its smallest and largest consumption; more than one distinct
-    non-null value is exactly min <> max, with NaN counted as a value.
+    Two aggregation levels in one plan: exact copies collapse first, then each
+    (meter, time) key compares its smallest and largest consumption; more than
+    one distinct non-null value is exactly min <> max, with NaN counted as a value.
     """
-    cols = list(readings.columns)
-    distinct = readings.groupBy(*cols).agg(agg_count().alias("_copies"))
-    per_key = distinct.groupBy("meter_id", "timestamp").agg(
-        F.sum("_copies").alias("_rows"),
+    per_key = reading_dedup(readings).groupBy("meter_id", "timestamp").agg(
+        F.sum("copies").alias("_rows"),
         agg_count().alias("_distinct"),
         F.min(KWH).alias("_lo"),
         F.max(KWH).alias("_hi"),

@@ -6,7 +6,7 @@ import io
 import pytest
 
 from meterlake import jobs
-from meterlake.operators import cleaning
+from meterlake.operators import cleaning, conformed, meters
 from meterlake.plans import medallion
 from meterlake.plans.lake import Lake
 from meterlake.sources import tables
@@ -77,6 +77,17 @@ def test_latest_reading_limits_each_key_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan_text(jobs.latest_reading_per_meter_time(spark, sf001))
 
 
+@pytest.mark.parametrize("count", [meters.reading_dedup, meters.duplicate_report, conformed.judge_readings])
+def test_copies_are_counted_after_the_shuffle(spark, sf001, count):
+    # The plan lists later steps first: the scan and the first shuffle hold no rows for grouping.
+    plan = plan_text(count(tables.read_readings(spark, sf001)))
+    assert plan.rindex("Aggregate") < plan.rindex("Exchange")
+
+
+def test_copies_are_counted_in_one_shuffle(spark, sf001):
+    assert plan_text(jobs.reading_dedup(spark, sf001)).count("Exchange") == 1
+
+
 def test_hot_meter_points_spread_over_many_partitions(spark, sf001):
     from pyspark.sql import functions as F
 
