meter_peer_comparison: readings are shuffled once to find the trusted row

Symptom: Comparing meters shuffled 536 MB for 0.08 GB of readings.
Evidence: Nearly all of it came from repairing the readings: full rows moved once to count copies (234 MB) and again to compare re-reads (294 MB).
Fix: Rows are brought together by meter and time, and one sort both counts copies and picks the last received row. Readings sent very often are counted first, so that no task has to sort their copies.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1344 -> 1176 s, shuffle 5.61 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 2.05 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 403 -> 373 MB; at 6 GB of input CPU 4915 -> 3798 s, shuffle 34.70 -> 18.18 GB, spill 0.00 -> 0.00 GB, read 6.49 -> 12.41 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 890 -> 989 s, shuffle 5.61 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 2.03 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 407 -> 407 MB.

@@ -20,6 +20,8 @@ from meterlake.schema import DOUBLE_COLUMNS, LANDED_COLUMNS, POWER_FACTOR_BOUNDS
 KWH = "power_consumption"
 WHITE_SPACE = " \t\n\x0b\f\r"
 KEPT, REMOVED = "kept", "removed"
+#: A reading with this share of all rows came very often.
+OFTEN = 0.001
 
 
 def uniform_meter() -> Column:
@@ -36,14 +38,17 @@ def home_regions(readings: DataFrame) -> DataFrame:
     """The home region of every meter (``meter``, ``home``): the most frequent normal form of its usable rows.
 
     It is written as most rows of all meters spell it; ties go to the smallest text.
-    Rows are counted per meter and spelling first, so a busy meter is a few rows.
+    Rows are counted per meter and spelling first, so a busy meter is a few rows; the
+    readings are read once, and all else follows from the counts.
     """
-    named = readings.where(F.col("region").isNotNull())
-    spellings = named.groupBy("region").agg(agg_count().alias("n")).withColumn("form", normalize_region_text("region"))
+    # Rows that are not usable have no say in a meter's home, but in how its region is written.
+    meter = F.when(is_usable(), uniform_meter()).alias("meter")
+    seen = readings.where(F.col("region").isNotNull()).groupBy(meter, "region").agg(agg_count().alias("n"))
+    seen = written_back(seen, "meter-spellings")
+    spellings = seen.groupBy("region").agg(F.sum("n").alias("n")).withColumn("form", normalize_region_text("region"))
     spellings = written_back(spellings, "region-spellings")
     written = spellings.groupBy("form").agg(F.min(F.struct(-F.col("n"), "region")).alias("best")).select("form", F.col("best.region").alias("home"))
-    seen = named.where(is_usable()).groupBy(uniform_meter().alias("meter"), "region").agg(agg_count().alias("n"))
-    forms = seen.join(spellings.select("region", "form"), "region").groupBy("meter", "form").agg(F.sum("n").alias("n"))
+    forms = seen.where(F.col("meter").isNotNull()).join(spellings.select("region", "form"), "region").groupBy("meter", "form").agg(F.sum("n").alias("n"))
     return (
         forms.groupBy("meter").agg(F.min(F.struct(-F.col("n"), "form")).alias("best")).select("meter", F.col("best.form").alias("form"))
         .join(written, "form")
@@ -51,30 +56,49 @@ def home_regions(readings: DataFrame) -> DataFrame:
     )
 
 
+def _copies_counted(readings: DataFrame) -> DataFrame:
+    """The readings with their number of ``copies``, those that came very often as one row.
+
+    Copies share one task when readings are compared, so a reading that was sent again
+    and again is counted first.  Unusable rows are counted here too.  Spark's sketch names
+    every reading with at least ``OFTEN`` of the rows and never more than ``1 / OFTEN``;
+    others among them do no harm.
+    """
+    sent = F.xxhash64("meter_id", "timestamp", "received_at")
+    often = readings.select(sent.alias("sent")).stat.freqItems(["sent"], OFTEN).first()[0] or []
+    first = ~is_usable() | sent.isin(often)
+    return readings.where(~first).withColumn("copies", F.lit(1).cast("bigint")).unionByName(reading_dedup(readings.where(first)))
+
+
 def judge_readings(readings: DataFrame) -> DataFrame:
     """Every distinct raw row with ``outcome``, ``reason`` and ``copies``: kept once, or removed as often as it came.
 
     Of the usable rows of a meter and time the one received last is kept, then the one
     with the larger consumption; others are ``superseded``, and further copies of the
-    kept row go as ``copy``.  Copies are counted before anything is compared, so a
-    reading that was sent again and again is one row.
+    kept row go as ``copy``.  All columns decide the order, so copies are neighbours and
+    share a rank: one shuffle serves to count them and to compare re-reads.
     """
-    rows = reading_dedup(readings.select(*LANDED_COLUMNS)).withColumnRenamed("copies", "n")
+    rows = _copies_counted(readings.select(*LANDED_COLUMNS))
+    # Copies may differ in the sign of a zero, which adding zero removes.
+    rows = rows.withColumns({c: F.col(c) + F.lit(0.0) for c in DOUBLE_COLUMNS})
     usable = is_usable()
     # Unusable rows are not compared; a hash of their own spreads them.
-    place = [F.when(usable, uniform_meter()), F.when(usable, F.col("timestamp")), F.when(~usable, F.xxhash64(*LANDED_COLUMNS))]
+    place = [F.when(usable, uniform_meter()), "timestamp", F.when(~usable, F.xxhash64(*LANDED_COLUMNS))]
     order = [F.col(c).desc_nulls_last() for c in ("received_at", KWH, *(c for c in LANDED_COLUMNS if c not in ("received_at", KWH)))]
-    last = F.row_number().over(Window.partitionBy(*place).orderBy(*order)) == 1
+    received = Window.partitionBy(*place).orderBy(*order)
+    rows = rows.select("*", F.row_number().over(received).alias("row"), F.rank().over(received).alias("rank"), agg_count().over(received).alias("up_to"))
+    # An ordered window counts up to the last copy of the current row.
+    rows = rows.where(F.col("row") == F.col("rank")).withColumn("n", F.col("copies") * (F.col("up_to") - F.col("rank") + 1)).drop("copies")
     reason = (
         F.when(F.col("meter_id").isNull(), "no meter")
         .when(F.col("timestamp").isNull(), "no time")
         .when(~is_number(KWH), "no consumption")
-        .when(~F.col("last"), "superseded")
+        .when(F.col("rank") > 1, "superseded")
     )
     part = lambda outcome, why, n: F.struct(F.lit(outcome).alias("outcome"), why.cast("string").alias("reason"), n.cast("bigint").alias("copies"))
     kept = F.array(part(KEPT, F.lit(None), F.lit(1)), part(REMOVED, F.lit("copy"), F.col("n") - 1))
     parts = F.when(F.col("reason").isNull(), kept).otherwise(F.array(part(REMOVED, F.col("reason"), F.col("n"))))
-    return rows.withColumn("last", last).withColumn("reason", reason).select(*LANDED_COLUMNS, F.inline(parts)).where("copies > 0")
+    return rows.withColumn("reason", reason).select(*LANDED_COLUMNS, F.inline(parts)).where("copies > 0")
 
 
 def conform_readings(readings: DataFrame) -> DataFrame:

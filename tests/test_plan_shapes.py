@@ -88,6 +88,12 @@ def test_copies_are_counted_in_one_shuffle(spark, sf001):
     assert plan_text(jobs.reading_dedup(spark, sf001)).count("Exchange") == 1
 
 
+def test_readings_are_judged_in_one_shuffle(spark, sf001):
+    # The plan lists the steps above each scan before it.
+    *branches, _ = plan_text(conformed.judge_readings(tables.read_readings(spark, sf001))).split("FileScan parquet")
+    assert branches and all(b.count("Exchange") == 1 for b in branches)
+
+
 def test_hot_meter_points_spread_over_many_partitions(spark, sf001):
     from pyspark.sql import functions as F
 
