@@ -89,3 +89,8 @@ def test_gaps_are_filled_across_months(spark):
         "2025-02-01T04:00:00": (0.0, 1),
         "2025-04-01T00:00:00": (5.0, 1),
     }
+
+
+def test_hours_without_meter_or_time_are_left_out(spark):
+    rows = [(None, "2025-01-01T00:00", 1.0, "Aceh", 1), ("M1", None, 1.0, "Aceh", 1), ("M1", "2025-01-01T00:00", 2.0, "Aceh", 1)]
+    assert [(r.meter_id, r.kwh) for r in conformed.hourly_series(readings(spark, rows)).collect()] == [("M1", 2.0)]

@@ -73,6 +73,14 @@ def test_series_jobs_scan_and_shuffle_the_points_once(spark, sf001, name):
     assert "ReusedExchange" in final
 
 
+def test_hourly_series_reads_and_shuffles_the_hours_once(spark, sf001):
+    df = conformed.hourly_series(tables.read_readings(spark, sf001))
+    df.collect()
+    final = formatted(df).split("== Initial Plan ==")[0]
+    assert final.count("Scan parquet") == 1
+    assert "ReusedExchange" in final
+
+
 def test_latest_reading_limits_each_key_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan_text(jobs.latest_reading_per_meter_time(spark, sf001))
 
